@@ -35,14 +35,18 @@ def dated_periods(records: DataFrame, grains=GRAINS) -> DataFrame:
     return exploded.withColumn("period_start", period_start(F.col("grain"), F.col("post_date")))
 
 
-def paginate(posts: DataFrame, settings: Settings = DEFAULT, grains=GRAINS) -> DataFrame:
+def paginate(posts: DataFrame, settings: Settings = DEFAULT, grains=GRAINS, only: DataFrame | None = None) -> DataFrame:
     """Rank and page of every dated published record in its type's period of each grain.
 
     Output: ``id``, ``grain``, ``post_type``, ``period_start``, ``post_date``, ``rank``
-    and ``page``; ranks run newest first, ties by id descending.
+    and ``page``; ranks run newest first, ties by id descending.  ``only``, a table
+    of (post_type, grain, period_start) keys, restricts the work to those periods;
+    the restriction comes before ranking, so other periods are never sorted.
     """
     records = published(posts, None, settings).select("id", "post_type", "post_date")
     periods = dated_periods(records, grains)
+    if only is not None:
+        periods = periods.join(only.select("post_type", "grain", "period_start"), ["post_type", "grain", "period_start"], "left_semi")
     ranked = with_positions(periods, by_date_order(), by=["post_type", "grain", "period_start"], name="rank")
     return ranked.select(
         "id",

@@ -68,14 +68,15 @@ def with_positions(
         F.count(F.lit(1)).alias("__pos_n"), F.min(_LOCAL).alias("__pos_first")
     )
     running = Window.partitionBy(*grp).orderBy(_PID) if by else Window.orderBy(_PID)
-    offsets = counts.withColumn(
-        "__pos_before", F.sum("__pos_n").over(running) - F.col("__pos_n")
-    ).drop("__pos_n")
-    join_keys = [_PID] + by
-    cond = [stable[k].eqNullSafe(offsets[k]) for k in join_keys]
+    offsets = counts.select(
+        *[F.col(k).alias(f"__pos_key_{i}") for i, k in enumerate([_PID] + by)],
+        (F.sum("__pos_n").over(running) - F.col("__pos_n")).alias("__pos_before"),
+        "__pos_first",
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"__pos_key_{i}")) for i, k in enumerate([_PID] + by)]
     joined = stable.join(offsets, cond, "inner")
     result = joined.select(
-        *[stable[c] for c in df.columns],
-        (offsets["__pos_before"] + stable[_LOCAL] - offsets["__pos_first"] + 1).cast("int").alias(name),
+        *[F.col(c) for c in df.columns],
+        (F.col("__pos_before") + F.col(_LOCAL) - F.col("__pos_first") + 1).cast("int").alias(name),
     )
     return result

@@ -333,7 +333,8 @@ FROM r
 # Record listings use the same escaping rule as the library: a bare '&' becomes
 # '&amp;', while '&name;', '&#123;' and '&#x1F;' stay as written.
 _ESCAPE_TEXT = (
-    "replace(replace(replace(regexp_replace(txt, '&(?!(?:[A-Za-z][A-Za-z0-9]*|#[0-9]+|#[xX][0-9A-Fa-f]+);)', '&amp;', 'g'),"
+    "replace(replace(replace(regexp_replace(replace(txt, '&', '&amp;'),"
+    " '&amp;((?:[A-Za-z][A-Za-z0-9]*|#[0-9]+|#[xX][0-9A-Fa-f]+);)', '&\\1', 'g'),"
     " '<', '&lt;'), '>', '&gt;'), '\"', '&quot;')"
 )
 

@@ -13,6 +13,7 @@ previous version stays readable.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -38,9 +39,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{shared_root(spark)}/almanac-checkpoints")
 
 
-def job_root(spark: SparkSession, job: str) -> str:
-    """Folder for the tables and stream state of one named job."""
-    return f"{shared_root(spark)}/almanac/{job}"
+def job_root(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Folder for the tables and stream state of one named job.
+
+    ``source``, the input folder of the job, gives each input its own sub-folder,
+    so a stream's checkpoint is never resumed against another input.
+    """
+    root = f"{shared_root(spark)}/almanac/{job}"
+    if source is None:
+        return root
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{root}/{digest}"
 
 
 def new_version_name() -> str:
