@@ -134,11 +134,12 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     """Read table ``name`` of ``folder`` as an append-only file stream.
 
     The folder may hold other tables too; ``pathGlobFilter`` keeps the stream on the
-    files of this one.  New files that appear later are picked up by later batches.
+    files of this one: ``<name>.parquet`` and any later file named ``<name>*.parquet``
+    (such as ``posts-000002.parquet``), which later batches pick up.
     """
     reader = (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{name}*.parquet")
     )
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
