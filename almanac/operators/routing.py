@@ -40,34 +40,44 @@ def route(df: DataFrame, types: DataFrame, url_col: str = "url") -> DataFrame:
     ``df`` followed by ``rule``, ``grain``, ``m``, ``post_type``, ``page``,
     ``period_start`` and ``period_end``, all NULL when no archive route matches.
     """
-    parts = archive_parts(normalize_path(F.col(url_col)))
-    staged = df.select(
-        "*",
+    # Each step is its own projection over the previous step's columns, so the
+    # regular expressions and CASE chains run once per row instead of being
+    # repeated inside every later expression (which would also overflow
+    # generated code).  The parsed pieces leave a one-row generator: Catalyst
+    # pushes a later filter on route columns (such as ``period_start IS NOT NULL``)
+    # down through projections by inlining them, but not below a generator, so the
+    # URL is still parsed only once.
+    base = [F.col(c) for c in df.columns]
+    with_path = df.select(*base, normalize_path(F.col(url_col)).alias("__path"))
+    parts = archive_parts(F.col("__path"))
+    pieces = F.struct(
         parts["y"].alias("__y"),
         parts["m_part"].alias("__mo"),
         parts["d_part"].alias("__d"),
         parts["type_segment"].alias("__t"),
         parts["page_part"].alias("__p"),
     )
+    staged = with_path.select(*base, F.inline(F.array(pieces)))
     catalogue = types.select(F.col("post_type").alias("__type")).where(F.col("__type").isNotNull()).distinct()
     joined = staged.join(catalogue, staged["__t"] == catalogue["__type"], "left")
     ok = F.col("__type").isNotNull()
-    mo, d, p = F.col("__mo"), F.col("__d"), F.col("__p")
-    rule = rule_of(mo, d, p)
-    grain = F.regexp_replace(rule, "_paged$", "")
-    start = period_start_of(grain, F.col("__y"), mo, d)
-    m = F.concat(F.col("__y"), F.coalesce(mo, F.lit("")), F.coalesce(d, F.lit("")))
-    routed = joined.select(
-        *[F.col(c) for c in df.columns],
-        F.when(ok, rule).alias("rule"),
-        F.when(ok, grain).alias("grain"),
-        F.when(ok, m).alias("m"),
-        F.when(ok, F.col("__type")).alias("post_type"),
+    y, mo, d, p = F.col("__y"), F.col("__mo"), F.col("__d"), F.col("__p")
+    ruled = joined.select(
+        *base,
+        F.when(ok, rule_of(mo, d, p)).alias("rule"),
+        F.when(ok, F.concat(y, F.coalesce(mo, F.lit("")), F.coalesce(d, F.lit("")))).alias("m"),
+        F.col("__type").alias("post_type"),
         F.when(ok, page_number(p)).alias("page"),
-        F.when(ok, start).alias("period_start"),
-        F.when(ok, period_end_of(grain, start)).alias("period_end"),
+        y, mo, d,
+    )
+    grained = ruled.select("*", F.regexp_replace(F.col("rule"), "_paged$", "").alias("grain"))
+    started = grained.select(
+        "*", F.when(F.col("grain").isNotNull(), period_start_of(F.col("grain"), y, mo, d)).alias("period_start")
+    )
+    return started.select(
+        *base, *[F.col(c) for c in ROUTE_COLUMNS[:-1]],
+        period_end_of(F.col("grain"), F.col("period_start")).alias("period_end"),
     )
-    return routed
 
 
 def host_rules(rules: DataFrame) -> list[tuple[str, str]]:
@@ -94,9 +104,10 @@ def route_with_rules(
     ``served_by``, NULL when nothing matches.
     """
     ordered = rules if isinstance(rules, list) else host_rules(rules)
-    routed = route(df, types, url_col)
-    path = normalize_path(F.col(url_col))
+    with_path = df.withColumn("__served_path", normalize_path(F.col(url_col)))
+    routed = route(with_path, types, url_col)
+    path = F.col("__served_path")
     chosen = F.when(F.col("rule").isNotNull(), F.col("rule"))
     for name, pattern in ordered:
         chosen = chosen.when(path.rlike(whole_match(pattern)), F.lit(name))
-    return routed.withColumn("served_by", chosen)
+    return routed.withColumn("served_by", chosen).drop("__served_path")
