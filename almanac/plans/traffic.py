@@ -3,8 +3,10 @@
 The access log is the big, skewed input here: one crawler sends a large share of
 the lines and a few archive URLs are hot.  Routing is a projection plus a join to
 the small type catalogue, so it needs no shuffle of the log when the catalogue is
-broadcast.  Repeated log lines are identical copies; they are removed once with
-``dropDuplicates`` on ``request_id``, whose values spread evenly over tasks.
+broadcast.  Repeated log lines are identical copies, so they are removed with a
+hash ``distinct`` over just the columns a job needs (``request_id`` among them,
+whose values spread evenly over tasks); this prunes the scan and avoids the sort
+that keeping the first of each ``request_id`` would need.
 Reports count with map-side combined aggregates, so a hot URL or client becomes a
 few partial rows per task before any shuffle.
 """
@@ -40,9 +42,25 @@ KNOWN_STATUSES = ("publish", "future", "draft", "pending", "private", "trash", "
 ZERO_DATE = "0000-00-00 00:00:00"
 
 
-def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``; repeated log lines are identical copies."""
-    return requests.dropDuplicates(["request_id"])
+def dedupe_requests(requests: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``request_id``, with ``columns`` (default: all) after ``request_id``.
+
+    Rows equal in ``request_id`` are identical copies, so distinct rows over any
+    column set holding ``request_id`` are one row per request.
+    """
+    if columns is not None:
+        requests = requests.select("request_id", *[c for c in columns if c != "request_id"])
+    return requests.distinct()
+
+
+def by_day_ranges(log: DataFrame) -> DataFrame:
+    """Cluster log rows by ``request_day`` for a day-partitioned write.
+
+    Range partitioning on (day, request id) gives each task a contiguous run of
+    days, so a day is written as few files, while a hot day is split over several
+    tasks instead of landing whole in one.
+    """
+    return log.repartitionByRange("request_day", "request_id")
 
 
 def type_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +68,16 @@ def type_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_types").select("post_type")
 
 
-def routed_log(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
-    """The access log of ``data_dir`` with archive route columns, repeated lines removed."""
+def routed_log(
+    spark: SparkSession, data_dir: str, dedupe: bool = True, columns: list[str] | None = None
+) -> DataFrame:
+    """The access log of ``data_dir`` with archive route columns, repeated lines removed.
+
+    ``columns`` names the log columns to keep (``request_id`` and ``url`` always stay).
+    """
     requests = read_table(spark, data_dir, "requests")
+    if columns is not None:
+        requests = requests.select("request_id", "url", *[c for c in columns if c not in ("request_id", "url")])
     if dedupe:
         requests = dedupe_requests(requests)
     return route(requests, type_names(spark, data_dir))
@@ -65,17 +90,17 @@ def route_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_request_log(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The routed log, one row per request, written by request day and read back."""
-    routed = routed_log(spark, data_dir).select(
+    routed = routed_log(spark, data_dir, columns=["requested_at"]).select(
         "request_id", *ROUTE_COLUMNS, "requested_at", "url", F.to_date("requested_at").alias("request_day")
     )
     root = out_root or job_root(spark, "routed_requests")
-    path = write_version(routed, root, partition_by=["request_day"])
+    path = write_version(by_day_ranges(routed), root, partition_by=["request_day"])
     return spark.read.parquet(path).select("request_id", *ROUTE_COLUMNS, "requested_at", "url")
 
 
 def route_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule serving each request: archive routes first, then host rules by ``rule_order``."""
-    requests = dedupe_requests(read_table(spark, data_dir, "requests"))
+    requests = dedupe_requests(read_table(spark, data_dir, "requests"), ["url"])
     rules = read_table(spark, data_dir, "route_rules")
     served = route_with_rules(requests, type_names(spark, data_dir), rules)
     return served.select("request_id", "url", F.col("served_by").alias("rule"))
@@ -147,7 +172,7 @@ def resolve_request_records(spark: SparkSession, data_dir: str, settings: Settin
     (type, grain, period) keys, a table bounded by types times calendar periods,
     semi-join the records before ranking.
     """
-    routed = routed_archive_requests(routed_log(spark, data_dir))
+    routed = routed_archive_requests(routed_log(spark, data_dir, columns=[]))
     wanted = routed.select("post_type", "grain", "period_start").distinct()
     posts = load_posts(spark, data_dir)
     pages = paginate(posts, settings, only=wanted)
@@ -156,7 +181,7 @@ def resolve_request_records(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def _routed_with_totals(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    routed = routed_log(spark, data_dir)
+    routed = routed_log(spark, data_dir, columns=[])
     counts = period_counts(load_posts(spark, data_dir), settings)
     return with_page_totals(routed, counts)
 
@@ -294,12 +319,12 @@ def dedupe_request_log(spark: SparkSession, data_dir: str, out_root: str | None
     requests = dedupe_requests(read_table(spark, data_dir, "requests"))
     out = requests.withColumn("request_day", F.to_date("requested_at"))
     root = out_root or job_root(spark, "request_log")
-    path = write_version(out.repartition("request_day"), root, partition_by=["request_day"])
+    path = write_version(by_day_ranges(out), root, partition_by=["request_day"])
     return spark.read.parquet(path).select("request_id", "requested_at", "request_day", "client_id", "url", "status")
 
 
 def _archive_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    routed = routed_log(spark, data_dir)
+    routed = routed_log(spark, data_dir, columns=["client_id"])
     return routed.where(F.col("rule").isNotNull() & F.col("period_start").isNotNull())
 
 
@@ -311,11 +336,14 @@ def archive_hits_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_archive_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_archive_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct visitors per requested type and period, from mergeable sketches.
 
     HyperLogLog++ keeps a fixed-size sketch per group, merged across tasks, so a
-    period with millions of visitors costs the same memory as a quiet one.
+    period with millions of visitors costs the same memory as a quiet one.  A
+    relative standard deviation of 2% (8192 registers, about 6 KB per group) keeps
+    estimates well inside 10% of the exact count; halving it would double every
+    sketch in the aggregation buffers.
     """
     hits = _archive_hits(spark, data_dir)
     return hits.groupBy("post_type", "grain", "period_start").agg(

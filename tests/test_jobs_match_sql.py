@@ -75,3 +75,22 @@ def test_small_tables(spark, small, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("folder", ["small", "medium", "odd"])
+def test_approx_visitors_within_bound_of_exact(spark, request, folder):
+    """Estimates lie within 10% of the exact distinct count (within 1 below 10), on the same groups."""
+    from pyspark.sql import functions as F
+
+    path = request.getfixturevalue(folder)
+    keys = ["post_type", "grain", "period_start"]
+    exact = traffic.archive_hits_by_period(spark, path).select(*keys, F.col("visitors").alias("exact"))
+    approx = traffic.approx_archive_visitors(spark, path)
+    assert approx.columns == [*keys, "visitors"]
+    joined = exact.join(approx, keys, "full_outer")
+    assert joined.where(F.col("exact").isNull() | F.col("visitors").isNull()).count() == 0
+    err = F.abs(F.col("visitors") - F.col("exact"))
+    bad = joined.where(
+        F.when(F.col("exact") < 10, err > 1).otherwise(err > 0.1 * F.col("exact"))
+    )
+    assert bad.count() == 0, bad.limit(5).collect()
