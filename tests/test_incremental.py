@@ -15,7 +15,7 @@ from almanac.plans.index import archive_index, refresh_index
 from almanac.sources.posts import as_posts
 from almanac.sources.tables import POST_CHANGES, read_table
 from almanac.streaming.jobs import run_stream_counts, stream_apply_post_changes, stream_route_hits
-from conftest import bag
+from compare_rows import bag
 
 T = dt.datetime
 

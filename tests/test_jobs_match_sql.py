@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from almanac.plans import changes, index, records, traffic, widgets
-from conftest import assert_same
+from compare_rows import assert_same
 
 CASES = [
     (widgets.monthly_archive_links, widgets.MONTHLY_LINKS_SQL),
