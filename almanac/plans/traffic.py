@@ -32,7 +32,7 @@ from almanac.operators.routing import ROUTE_COLUMNS, route, route_with_rules
 from almanac.plans.sql import PARSED_POSTS
 from almanac.settings import DEFAULT, Settings
 from almanac.sources.posts import load_posts
-from almanac.sources.storage import job_root, write_version
+from almanac.sources.storage import ensure_checkpoint_dir, job_root, write_version
 from almanac.sources.tables import read_table
 
 # Every status a record may legitimately carry.
@@ -172,7 +172,11 @@ def resolve_request_records(spark: SparkSession, data_dir: str, settings: Settin
     (type, grain, period) keys, a table bounded by types times calendar periods,
     semi-join the records before ranking.
     """
-    routed = routed_archive_requests(routed_log(spark, data_dir, columns=[]))
+    keys = ["request_id", "rule", "post_type", "grain", "period_start", "page"]
+    ensure_checkpoint_dir(spark)
+    # The routed requests feed both the requested-period list and the final join;
+    # checkpointing their narrow key columns routes the log once, not twice.
+    routed = routed_archive_requests(routed_log(spark, data_dir, columns=[])).select(*keys).checkpoint(eager=True)
     wanted = routed.select("post_type", "grain", "period_start").distinct()
     posts = load_posts(spark, data_dir)
     pages = paginate(posts, settings, only=wanted)
