@@ -167,7 +167,7 @@ def latest_index(spark: SparkSession, root: str) -> DataFrame | None:
     return read_latest(spark, root)
 
 
-# DuckDB reference SQL over the raw tables.
+# DuckDB SQL stating each job's result over the raw tables.
 ARCHIVE_INDEX_SQL = f"""
 WITH p AS ({PARSED_POSTS}), r AS (SELECT post_type, d FROM p WHERE post_status = 'publish')
 SELECT post_type, 'year' AS grain, CAST(year(d) AS INT) AS year, CAST(NULL AS INT) AS month, CAST(NULL AS INT) AS day,

@@ -272,7 +272,7 @@ def monthly_by_author(spark: SparkSession, data_dir: str, post_type: str = "post
     return counts.join(authors, "post_author", "left").select("post_author", "display_name", "year", "month", "posts")
 
 
-# DuckDB reference SQL over the raw tables, one per job above, with the jobs' defaults.
+# DuckDB SQL stating the result of each job above over the raw tables, with the jobs' defaults.
 _PUB = "post_status = 'publish' AND post_type = 'post'"
 _Y, _M, _D = "CAST(year(d) AS INT)", "CAST(month(d) AS INT)", "CAST(day(d) AS INT)"
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference SQL of the archive jobs.
+"""DuckDB SQL fragments shared by the SQL statements of the archive jobs' results.
 
 Each job that can state its result in plain SQL keeps that SQL as a top-level
 constant beside its code; tests run it in DuckDB over the same Parquet tables,

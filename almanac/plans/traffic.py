@@ -365,7 +365,7 @@ def top_requested_archives(spark: SparkSession, data_dir: str, n: int = 20) -> D
     return small_positions(top, order, name="rank").select("rank", *keys, "hits")
 
 
-# DuckDB reference SQL.  ``_routed(src)`` routes the rows of CTE ``src`` exactly as
+# DuckDB SQL stating each job's result.  ``_routed(src)`` routes the rows of CTE ``src`` exactly as
 # ``route`` does: origin, query and outer slashes dropped, then the whole path
 # matched against the dated archive shape and the type catalogue.
 _ARCHIVE_PATH = "^([0-9]*)(/[0-9]*)?(/[0-9]*)?/([^/]+)(/page/[0-9]*)?$"

@@ -270,7 +270,7 @@ def archive_with_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", "post_title", "role", "pos", "url", "text", "link")
 
 
-# DuckDB reference SQL over the raw tables, for the default type 'post'.
+# DuckDB SQL stating each widget's result over the raw tables, for the default type 'post'.
 MONTHLY_LINKS_SQL = f"""
 WITH p AS ({PARSED_POSTS}),
 b AS (
