@@ -24,10 +24,20 @@ from almanac.plans.sql import PARSED_POSTS, WEEK_OF_D
 
 BUCKET_LINK_COLUMNS = ["posts", "pos", "url", "text", "link"]
 
+# The posts columns a link widget reads.  Listing widgets rank their records
+# through a checkpoint, which column pruning cannot see through, so the records
+# are narrowed to these before ranking rather than carrying their content along.
+WIDGET_COLUMNS = ["id", "post_type", "post_status", "post_date", "post_title"]
+
+
+def widget_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts of ``data_dir`` in archive form, narrowed to the columns widgets read."""
+    return load_posts(spark, data_dir).select(*WIDGET_COLUMNS)
+
 
 def widget_rows(spark: SparkSession, data_dir: str, kind: str, post_type: str = "post", **options) -> DataFrame:
     """Link rows of one archive widget over the posts of ``data_dir``."""
-    return archive(load_posts(spark, data_dir), post_type=post_type, kind=kind, **options)
+    return archive(widget_posts(spark, data_dir), post_type=post_type, kind=kind, **options)
 
 
 def widget_html(rows: DataFrame) -> DataFrame:
@@ -223,7 +233,7 @@ def archive_lists_all_types(
     as a new version of the ``archive_lists`` table under ``out_root`` (default: the
     job folder under the cluster's shared root) and read back.
     """
-    posts = load_posts(spark, data_dir)
+    posts = widget_posts(spark, data_dir)
     types = read_table(spark, data_dir, "post_types").select("post_type").distinct()
     rendered = []
     for kind in ALL_KINDS:

@@ -89,3 +89,25 @@ def test_undated_bucket_sorts_oldest(spark):
     assert desc[1].link is None
     asc = archive(posts, post_type="book", order="asc").orderBy("pos").collect()
     assert [r.year for r in asc] == [None, 2014]
+
+
+def test_all_types_lists_equal_each_widget_joined(spark, small):
+    """Every (type, kind) string equals that type's own widget links joined in order."""
+    from almanac.plans import widgets
+
+    jobs = {
+        "yearly": widgets.yearly_archive_links,
+        "monthly": widgets.monthly_archive_links,
+        "daily": widgets.daily_archive_links,
+        "weekly": widgets.weekly_archive_links,
+        "postbypost": widgets.postbypost_archive_links,
+        "alpha": widgets.alpha_archive_links,
+    }
+    got = {(r.post_type, r.kind): r.html for r in widgets.archive_lists_all_types(spark, small).collect()}
+    types = [r.post_type for r in spark.read.parquet(f"{small}/post_types.parquet").select("post_type").collect()]
+    assert len(got) == len(types) * len(jobs)
+    for t in types:
+        for kind, job in jobs.items():
+            rows = sorted(job(spark, small, post_type=t).select("pos", "link").collect())
+            want = "".join(r.link for r in rows if r.link is not None)
+            assert got[(t, kind)] == want, (t, kind)
