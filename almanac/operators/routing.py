@@ -7,9 +7,11 @@ broadcasts when the catalogue's size is below its broadcast threshold and shuffl
 otherwise.  No row is dropped: a URL that matches nothing keeps NULL route columns.
 
 ``route_with_rules`` adds the host's own ordered rules after the archive routes.
-The rules are a small configuration table; they are read once, checked for size,
-and compiled into one ``CASE WHEN ... RLIKE`` chain, so the first matching rule
-wins without joining requests to rules.
+The rules are a configuration table (tens to thousands of rows, not data that
+grows with traffic); they are read once and compiled into ordered
+``CASE WHEN ... RLIKE`` chains of at most ``RULES_PER_CHAIN`` rules, one column per
+chain, taken in order, so the first matching rule wins without joining requests to
+rules, and no single generated expression grows with the rule count.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ from almanac.functions.routes import (
 
 ROUTE_COLUMNS = ["rule", "grain", "m", "post_type", "page", "period_start", "period_end"]
 
-# Most host rules a routing table may hold; the rules become one expression.
-MAX_HOST_RULES = 2000
+# Host rules compiled into one CASE chain; longer rule tables get several chains.
+RULES_PER_CHAIN = 200
 
 
 def route(df: DataFrame, types: DataFrame, url_col: str = "url") -> DataFrame:
@@ -81,15 +83,8 @@ def route(df: DataFrame, types: DataFrame, url_col: str = "url") -> DataFrame:
 
 
 def host_rules(rules: DataFrame) -> list[tuple[str, str]]:
-    """(name, pattern) of the host rules in ascending ``rule_order``, size-checked."""
-    rows = (
-        rules.select("rule_order", "name", "pattern")
-        .orderBy("rule_order")
-        .limit(MAX_HOST_RULES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_HOST_RULES:
-        raise ValueError(f"a routing table may hold at most {MAX_HOST_RULES} rules")
+    """(name, pattern) of the host rules in ascending ``rule_order``."""
+    rows = rules.select("rule_order", "name", "pattern").orderBy("rule_order").collect()
     return [(r["name"], r["pattern"]) for r in rows]
 
 
@@ -107,7 +102,13 @@ def route_with_rules(
     with_path = df.withColumn("__served_path", normalize_path(F.col(url_col)))
     routed = route(with_path, types, url_col)
     path = F.col("__served_path")
-    chosen = F.when(F.col("rule").isNotNull(), F.col("rule"))
-    for name, pattern in ordered:
-        chosen = chosen.when(path.rlike(whole_match(pattern)), F.lit(name))
-    return routed.withColumn("served_by", chosen).drop("__served_path")
+    chains = []
+    for i in range(0, len(ordered), RULES_PER_CHAIN):
+        chain = None
+        for name, pattern in ordered[i : i + RULES_PER_CHAIN]:
+            test = path.rlike(whole_match(pattern))
+            chain = F.when(test, F.lit(name)) if chain is None else chain.when(test, F.lit(name))
+        chains.append(f"__served_{len(chains)}")
+        routed = routed.withColumn(chains[-1], chain)
+    served = F.coalesce(F.col("rule"), *[F.col(c) for c in chains])
+    return routed.withColumn("served_by", served).drop("__served_path", *chains)

@@ -101,3 +101,19 @@ def test_escape_keeps_entities(spark):
     df = spark.createDataFrame([("a & b &amp; c &#8211; d &#x2013; <e> \"f\"",)], "v string")
     out = df.select(escape_html("v").alias("e")).first().e
     assert out == "a &amp; b &amp; c &#8211; d &#x2013; &lt;e&gt; &quot;f&quot;"
+
+
+def test_long_rule_tables_keep_first_match_order(spark):
+    """Rules past one CASE chain still apply in order, first match winning."""
+    from almanac.operators.routing import RULES_PER_CHAIN, route_with_rules
+
+    n = RULES_PER_CHAIN * 2 + 7
+    # Made-up host rules: "r{i}" matches paths "x{i}"; the last rule catches everything.
+    rules = [(f"r{i}", f"x{i}") for i in range(n)] + [("catch_all", ".*")]
+    urls = spark.createDataFrame(
+        [(1, "/x0/"), (2, f"/x{RULES_PER_CHAIN}"), (3, f"/x{n - 1}?q=1"), (4, "/other/"), (5, "/2014/post/")],
+        "request_id long, url string",
+    )
+    types = spark.createDataFrame([("post",)], "post_type string")
+    got = {r.request_id: r.served_by for r in route_with_rules(urls, types, rules).collect()}
+    assert got == {1: "r0", 2: f"r{RULES_PER_CHAIN}", 3: f"r{n - 1}", 4: "catch_all", 5: "year"}
