@@ -51,10 +51,17 @@ def merge_latest(state: DataFrame, images: DataFrame) -> DataFrame:
     Later means greater ``(changed_at, change_id)``, the rule ``latest_images`` uses,
     so merging is associative and commutative and replaying a batch changes nothing.
     """
-    both = state.select(*STATE_COLUMNS).unionByName(images.select(*STATE_COLUMNS))
+    return reduce_latest(state.select(*STATE_COLUMNS).unionByName(images.select(*STATE_COLUMNS)))
+
+
+def reduce_latest(images: DataFrame) -> DataFrame:
+    """One row per id of a table of latest images (``STATE_COLUMNS``): the later one wins.
+
+    Repeated rows and any order of arrival give the same result.
+    """
     rank = F.struct(F.col("changed_at"), F.col("change_id"))
     row = F.struct(*[F.col(c) for c in STATE_COLUMNS if c != "id"])
-    merged = both.groupBy("id").agg(F.max_by(row, rank).alias("__m"))
+    merged = images.groupBy("id").agg(F.max_by(row, rank).alias("__m"))
     return merged.select("id", *[F.col(f"__m.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
 
 

@@ -64,6 +64,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def list_versions(spark: SparkSession, table_root: str) -> list[str]:
     """Finished versions of a versioned table, oldest first."""
     fs, _, jvm = _fs(spark, table_root)

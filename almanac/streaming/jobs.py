@@ -2,9 +2,10 @@
 
 Each job reads a table of a folder as an append-only file stream with its declared
 schema, keeps its progress and state in a checkpoint under the cluster's shared
-root, and publishes its result as a new version of a table after every batch.  A
-stopped job resumes from its checkpoint: files already read are not read again,
-and state restored from the checkpoint keeps counts whole.
+root, and publishes its result after every batch: count jobs as a new version of
+their (calendar-bounded) count table, the change-feed job as the rows that batch
+changed.  A stopped job resumes from its checkpoint: files already read are not
+read again, and state restored from the checkpoint keeps counts whole.
 
 Archive counts use calendar keys, not time windows, so a backdated record that
 arrives late adds to its own old bucket.  The state is one counter per type and
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from almanac.operators.buckets import KIND_KEYS, key_columns
 from almanac.operators.filters import published
 from almanac.operators.routing import route
-from almanac.plans.changes import STATE_COLUMNS, latest_images, merge_latest
+from almanac.plans.changes import latest_images, reduce_latest
 from almanac.settings import DEFAULT, Settings
 from almanac.sources.posts import as_posts
-from almanac.sources.storage import job_root, read_latest, write_version
+from almanac.sources.storage import job_root, path_exists, read_latest, write_version
 from almanac.sources.tables import SCHEMAS, read_table, stream_table
 
 # How long after a log line's own logging time a repeated copy may still arrive.
@@ -120,31 +121,34 @@ def stream_route_hits(spark: SparkSession, data_dir: str, job_dir: str | None =
     return result.select(*cols)
 
 
-def _merge_changes_batch(spark: SparkSession, state_root: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        images = latest_images(batch)
-        previous = read_latest(spark, state_root)
-        merged = images if previous is None else merge_latest(previous, images)
-        write_version(merged.select(*STATE_COLUMNS), state_root)
+def _append_batch(updates_root: str):
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # One folder per batch id: a batch replayed after a restart rewrites its own
+        # folder instead of adding a second copy.
+        batch.write.mode("overwrite").parquet(f"{updates_root}/batch={batch_id}")
 
-    return merge
+    return append
 
 
 def stream_apply_post_changes(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Keep a table of current record images up to date from the change-feed stream.
 
-    Each batch is reduced to its latest image per id and merged with the stored
-    state by the same rule, so late or repeated deliveries never overwrite a later
-    change, and a replayed batch after a restart changes nothing.  Deletions stay
-    in the state as markers; the returned table leaves them out.
+    The stream is a keyed aggregation: the latest change per id (greatest
+    ``changed_at``, then ``change_id``) lives in the stream's state store, so a late
+    or repeated delivery never displaces a later change.  In update mode each batch
+    emits only the ids it changed, and those rows are written under the batch's id,
+    so a batch costs what it changed, not the size of the table, and a batch replayed
+    after a restart rewrites its own folder.  The table is the same latest-per-id
+    reduction over the written batches.  Deletions are kept as markers in the
+    state; the returned table leaves them out.
     """
     job = job_dir or job_root(spark, "stream_post_changes", data_dir)
-    state_root = f"{job}/state"
-    changes = stream_table(spark, data_dir, "post_changes")
-    writer = changes.writeStream.foreachBatch(_merge_changes_batch(spark, state_root))
+    updates_root = f"{job}/updates"
+    latest = latest_images(stream_table(spark, data_dir, "post_changes"))
+    writer = latest.writeStream.outputMode("update").foreachBatch(_append_batch(updates_root))
     _run(writer, f"{job}/checkpoint")
-    state = read_latest(spark, state_root)
     cols = ["id", "changed_at", "post_author", "post_date", "post_type", "post_status", "post_title"]
-    if state is None:
+    if not path_exists(spark, updates_root):
         return spark.createDataFrame([], SCHEMAS["post_changes"]).select(*cols)
+    state = reduce_latest(spark.read.parquet(updates_root).drop("batch"))
     return state.where(~F.col("deleted")).select(*cols)
