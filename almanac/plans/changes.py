@@ -71,22 +71,25 @@ def apply_images(posts: DataFrame, images: DataFrame) -> DataFrame:
     Image columns replace the stored ones; other columns of an existing record stay,
     and a new record gets NULL there.  Applying the same images again gives the same
     table.  ``posts`` holds raw rows (text dates).
+
+    The change images are the small side of every join: unchanged rows are a
+    left-anti join of posts against the changed ids, and the stored rows of changed
+    ids a left-semi join, so Spark can broadcast the images and never shuffle the
+    posts table; the upserts then join only those few stored rows.
     """
-    img = images.select(
-        F.col("id").alias("__id"), F.col("deleted").alias("__deleted"),
-        *[F.col(c).alias(f"__{c}") for c in IMAGE_COLUMNS],
-    )
-    joined = posts.join(img, posts["id"] == img["__id"], "full_outer")
-    has_image = F.col("__id").isNotNull()
+    ids = images.select(F.col("id").alias("__id"))
+    unchanged = posts.join(ids, posts["id"] == ids["__id"], "left_anti")
+    stored = posts.join(ids, posts["id"] == ids["__id"], "left_semi")
+    kept = stored.select(*[F.col(c).alias(f"__old_{c}") for c in posts.columns])
+    alive = images.where(~F.col("deleted"))
+    joined = alive.join(kept, alive["id"] == kept["__old_id"], "left")
     cols = []
     for c in posts.columns:
-        if c == "id":
-            cols.append(F.coalesce(F.col("id"), F.col("__id")).alias("id"))
-        elif c in IMAGE_COLUMNS:
-            cols.append(F.when(has_image, F.col(f"__{c}")).otherwise(F.col(c)).alias(c))
+        if c == "id" or c in IMAGE_COLUMNS:
+            cols.append(F.col(c).alias(c))
         else:
-            cols.append(F.col(c))
-    return joined.where(~F.coalesce(F.col("__deleted"), F.lit(False))).select(*cols)
+            cols.append(F.col(f"__old_{c}").alias(c))
+    return unchanged.unionByName(joined.select(*cols))
 
 
 def latest_post_images(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -129,3 +129,19 @@ def test_stream_changes_ignore_late_and_repeated_deliveries(spark, scratch):
     assert [(r.id, r.post_title, r.post_status) for r in rows] == [(10, "v3", "publish")]
     again = stream_apply_post_changes(spark, folder, job).collect()
     assert [(r.id, r.post_title) for r in again] == [(10, "v3")]
+
+
+def test_applying_the_feed_to_current_posts_changes_nothing(spark, small, medium):
+    """Posts already hold the state after all changes, so the upsert must be a no-op.
+
+    (The odd tables null some posts columns independently of the feed, so the
+    premise holds only for the regular tables.)
+    """
+    from almanac.plans.changes import apply_images, latest_images
+
+    for folder in (small, medium):
+        posts = read_table(spark, folder, "posts")
+        merged = apply_images(posts, latest_images(read_table(spark, folder, "post_changes")))
+        assert merged.columns == posts.columns
+        assert merged.exceptAll(posts).count() == 0
+        assert posts.exceptAll(merged).count() == 0
