@@ -166,17 +166,16 @@ def remove_repeats(docs: DataFrame, work: str, length: int = LENGTH) -> DataFram
     character of which only some bytes are repeated is dropped whole.
     """
     found = _with_spans(docs, work, length)
-    at = docs.columns.index("text")
+    names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, spans = (batch.column(c).to_pylist() for c in ("text", "spans"))
             clean = [without_spans(t, s).decode("utf-8", "ignore") if s else t for t, s in zip(texts, spans)]
-            cols = [batch.column(c) for c in docs.columns]
-            cols[at] = pa.array(clean, pa.string())
-            yield pa.RecordBatch.from_arrays(cols, docs.columns)
+            cols = [pa.array(clean, pa.string()) if c == "text" else batch.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays(cols, names)
 
-    return found.select(*docs.columns, "spans").mapInArrow(run, docs.schema)
+    return found.select(*names, "spans").mapInArrow(run, docs.schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
