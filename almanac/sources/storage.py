@@ -119,3 +119,29 @@ def read_latest(spark: SparkSession, table_root: str, schema=None, fmt: str = "p
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+class ScratchTables:
+    """Tables that one run of a job writes for its own later steps, and drops when done.
+
+    They lie in a new folder under ``root``, so runs never meet.  ``drop`` removes only
+    what this object wrote; a result that still reads a table must keep it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/{new_version_name()}"
+        self.written: list[str] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Writes ``df`` and returns it as read from the shared folder."""
+        path = f"{self.path}/{len(self.written)}"
+        df.write.mode("errorifexists").parquet(path)
+        self.written.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, keep: int = 0) -> None:
+        """Removes the tables written so far, but for the last ``keep``."""
+        for path in self.written[: len(self.written) - keep]:
+            fs, jpath, _ = _fs(self.spark, path)
+            fs.delete(jpath, True)
