@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.rolling import ByteHashes, mix
-from almanac.sources.storage import job_root, write_version
+from almanac.sources.storage import ScratchTables, job_root
 from almanac.sources.tables import table_path
 
 SHINGLE_WORDS = 5
@@ -170,15 +170,14 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array([overlap(a, b) >= OVERLAP for a, b in pairs], pa.bool_()))
 
 
-def connect(links: DataFrame, work: str) -> DataFrame:
+def connect(links: DataFrame, tables: ScratchTables) -> DataFrame:
     """``node`` and ``root`` for every node of ``links`` (a, b): equal roots mean connected.
 
     Each round, every node joins the neighbour with the smallest pseudo-random rank if that
     is below its own, and links between joined nodes are redrawn between their targets.
     Ranks change by round, so long chains shrink by a constant factor each time.
     """
-    spark = links.sparkSession
-    links = spark.read.parquet(write_version(links.select("a", "b").distinct(), f"{work}/links"))
+    links = tables.store(links.select("a", "b").distinct())
     roots = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node"))
     turn = 0
     while not links.isEmpty():
@@ -186,12 +185,12 @@ def connect(links: DataFrame, work: str) -> DataFrame:
         both = links.union(links.select("b", "a"))
         best = both.groupBy("a").agg(F.min(F.struct(F.xxhash64("b", F.lit(turn)).alias("rank"), "b")).alias("best"))
         joins = best.where(F.col("best.rank") < F.xxhash64("a", F.lit(turn))).select(F.col("a").alias("old"), F.col("best.b").alias("new"))
-        joins = spark.read.parquet(write_version(joins, f"{work}/joins"))
+        joins = tables.store(joins)
         roots = roots.join(joins, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
-        roots = spark.read.parquet(write_version(roots, f"{work}/roots"))
+        roots = tables.store(roots)
         for end in ("a", "b"):
             links = links.join(joins, F.col(end) == F.col("old"), "left").withColumn(end, F.coalesce("new", end)).select("a", "b")
-        links = spark.read.parquet(write_version(links.where("a <> b").distinct(), f"{work}/links"))
+        links = tables.store(links.where("a <> b").distinct())
     return roots
 
 
@@ -202,23 +201,22 @@ def near_copy_classes(docs: DataFrame, work: str) -> DataFrame:
     never name a class that has other ids.  ``work`` is a shared folder for tables.
     """
     spark = docs.sparkSession
+    tables = ScratchTables(spark, work)
     body = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("node"), F.unhex(F.md5(body)).alias("digest"), body.alias("body"))
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        return spark.read.parquet(write_version(df, f"{work}/{name}"))
-
     made = rows.select("node", "digest", "body").mapInArrow(_sketch, "node long, digest binary, bands array<long>, sketch binary")
-    made = stored(made, "signatures")
+    made = tables.store(made)
     # One document stands for all with the same text.
-    chosen = stored(made.groupBy("digest").agg(F.min("node").alias("node")), "texts")
+    chosen = tables.store(made.groupBy("digest").agg(F.min("node").alias("node")))
     members = made.join(chosen.select("node"), "node", "left_semi")
     buckets = members.select("node", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    buckets = stored(buckets.join(shared, "band", "left_semi"), "buckets")
+    # Keys are stored before they are joined, so that Spark can split very large buckets.
+    shared = tables.store(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"))
+    buckets = tables.store(buckets.join(shared, "band", "left_semi"))
     sketches = members.select("node", "sketch")
     met = buckets.select("node").distinct()
-    bags = stored(rows.select("node", "body").join(met, "node", "left_semi").mapInArrow(_bags, "node long, bag binary"), "bags")
+    bags = tables.store(rows.select("node", "body").join(met, "node", "left_semi").mapInArrow(_bags, "node long, bag binary"))
 
     links = spark.createDataFrame([], "a long, b long")
     classes = spark.createDataFrame([], "node long, root long")
@@ -231,7 +229,8 @@ def near_copy_classes(docs: DataFrame, work: str) -> DataFrame:
             F.min(F.struct(rank.alias("rank"), F.col("node").alias("b"), F.col("root").alias("root_b"))).alias("leader"),
             (F.min("root") != F.max("root")).alias("open"),
         )
-        pairs = now.join(leaders.where("open").select("band", "leader.b", "leader.root_b"), "band").where("root <> root_b")
+        leaders = tables.store(leaders.where("open").select("band", "leader.b", "leader.root_b"))
+        pairs = now.join(leaders, "band").where("root <> root_b")
         pairs = pairs.select(F.col("node").alias("a"), "b").distinct()
         other = {c: bags if c == "bag" else sketches for c in ("sketch", "bag")}
 
@@ -240,21 +239,21 @@ def near_copy_classes(docs: DataFrame, work: str) -> DataFrame:
             right = other[c].select(F.col("node").alias("b"), F.col(c).alias(f"{c}_b"))
             return pairs.join(left, "a").join(right, "b")
 
-        close = stored(beside(pairs, "sketch").mapInArrow(_agreeing, "a long, b long"), "close")
-        fresh = stored(beside(close, "bag").mapInArrow(_verified, "a long, b long"), "verified")
+        close = tables.store(beside(pairs, "sketch").mapInArrow(_agreeing, "a long, b long"))
+        fresh = tables.store(beside(close, "bag").mapInArrow(_verified, "a long, b long"))
         found = fresh.count()
         if found:
             links = links.union(fresh)
-            classes = connect(links, work)
+            classes = connect(links, tables)
         turn += 1
 
     known = chosen.join(classes, "node", "left").select("digest", "node", F.coalesce("root", "node").alias("root"))
     names = known.groupBy("root").agg(F.min("node").alias("class_id"))
-    return (
-        rows.select("doc_id", "digest")
-        .join(known.join(names, "root").select("digest", "class_id"), "digest")
-        .select("doc_id", "class_id")
-    )
+    # The text's digest is read from the signatures, so the result does not hash texts again.
+    ids = made.select("node", "digest").join(known.join(names, "root").select("digest", "class_id"), "digest")
+    classes = tables.store(ids.groupBy("node").agg(F.min("class_id").alias("class_id")))
+    tables.drop(keep=1)
+    return rows.select("doc_id", "node").join(classes, "node").select("doc_id", "class_id")
 
 
 def drop_near_copies(docs: DataFrame, work: str) -> DataFrame:

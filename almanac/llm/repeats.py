@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.rolling import ByteHashes, window_minima
-from almanac.sources.storage import job_root, write_version
+from almanac.sources.storage import ScratchTables, job_root
 from almanac.sources.tables import table_path
 
 LENGTH = 400
@@ -79,7 +79,7 @@ def repeated_spans(docs: DataFrame, work: str, length: int = LENGTH) -> DataFram
     ``docs`` has ``row_key`` and ``body`` (text, not null).  ``work`` is a shared folder for
     tables of phrases.
     """
-    spark = docs.sparkSession
+    tables = ScratchTables(docs.sparkSession, work)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _blocks(batches):
@@ -89,18 +89,18 @@ def repeated_spans(docs: DataFrame, work: str, length: int = LENGTH) -> DataFram
             yield pa.RecordBatch.from_arrays(cols, ["row_key", "lo", "hi", "trigger", "entry"])
 
     parsed = docs.mapInArrow(parse, "row_key long, lo int, hi int, trigger long, entry long")
-    parsed = spark.read.parquet(write_version(parsed, f"{work}/phrases"))
+    parsed = tables.store(parsed)
 
     # Triggers whose surroundings occur once cannot lie in a repeated string.
-    known = parsed.groupBy("trigger").agg(
-        F.count("*").alias("n"), (F.min("entry") != F.max("entry")).alias("mixed")
-    ).where("n > 1").select("trigger", "mixed")
-    shared = spark.read.parquet(write_version(parsed.join(known, "trigger"), f"{work}/shared"))
+    known = parsed.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("entry") != F.max("entry")).alias("mixed"))
+    # Stored, so that Spark can split the phrases of a very frequent trigger in the join.
+    known = tables.store(known.where("n > 1").select("trigger", "mixed"))
+    shared = tables.store(parsed.join(known, "trigger"))
     mixed = shared.where("mixed")
     entries = mixed.groupBy("trigger", "entry").agg(
         F.count("*").alias("n"), F.min(F.struct("row_key", "lo", "hi")).alias("copy")
     )
-    entries = spark.read.parquet(write_version(entries, f"{work}/entries"))
+    entries = tables.store(entries)
     whole = shared.where("not mixed").select("row_key", "lo", "hi").unionByName(
         mixed.join(entries.where("n > 1").select("trigger", "entry"), ["trigger", "entry"], "left_semi").select("row_key", "lo", "hi")
     )
@@ -121,7 +121,7 @@ def repeated_spans(docs: DataFrame, work: str, length: int = LENGTH) -> DataFram
                 yield pa.RecordBatch.from_arrays(cols, ["row_key", "start", "open", "digest"])
 
     strings = docs.join(wanted, "row_key").mapInArrow(suffixes, "row_key long, start int, open boolean, digest long")
-    strings = spark.read.parquet(write_version(strings, f"{work}/strings"))
+    strings = tables.store(strings)
     twice = strings.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
     single = strings.where("open").join(twice, "digest", "left_semi").select("row_key", F.col("start").alias("lo"), F.col("start").alias("hi"))
 
@@ -137,7 +137,9 @@ def repeated_spans(docs: DataFrame, work: str, length: int = LENGTH) -> DataFram
             ),
         ).otherwise(F.concat(done, F.array(F.struct(s["lo"].alias("start"), (s["hi"] + length).alias("end"))))),
     )
-    return every.select("row_key", joined.alias("spans"))
+    spans = tables.store(every.select("row_key", joined.alias("spans")))
+    tables.drop(keep=1)
+    return spans
 
 
 def without_spans(text: str, spans: list[dict] | None) -> bytes:
