@@ -26,6 +26,8 @@ WINDOW = 64
 MOST_PAIRS = WINDOW * (WINDOW - 1) // 2
 #: Texts below ``SHORT`` bytes have few windows, so they also give features of this many bytes.
 NARROW, SHORT = 16, 512
+#: Short texts are joined up to this size for counting.
+BLOCK_BYTES = 200_000
 #: Neighbouring windows among which the rarest wins, and wins that make a feature.
 STRETCH, WINS = 64, 16
 FILTER_BITS, FEATURES_PER_FILTER, BITS_PER_FEATURE = 2048, 160, 5
@@ -46,14 +48,30 @@ def equal_pairs(data: np.ndarray, width: int = WINDOW) -> np.ndarray:
     return np.cumsum(np.r_[before[:width].sum(dtype=np.int64), change])
 
 
+def pairs_of_each(raws: list[bytes]) -> Iterator[np.ndarray]:
+    """``equal_pairs`` of every text, counted over many joined texts at a time."""
+    at = 0
+    while at < len(raws):
+        end, size = at, 0
+        while end < len(raws) and (end == at or size + len(raws[end]) <= BLOCK_BYTES):
+            size += len(raws[end])
+            end += 1
+        pairs = equal_pairs(np.frombuffer(b"".join(raws[at:end]), np.uint8))
+        start = 0
+        for raw in raws[at:end]:
+            yield pairs[start : start + max(0, len(raw) - WINDOW + 1)]
+            start += len(raw)
+        at = end
+
+
 def rarity_ranks(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Rank of every possible pair count by how rarely it occurs in ``docs``; 0 is the rarest."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(MOST_PAIRS + 1, np.int64)
         for batch in batches:
-            for body in batch.column("body").to_pylist():
-                total += np.bincount(equal_pairs(np.frombuffer(body.encode(), np.uint8)), minlength=len(total))
+            for pairs in pairs_of_each(batch.column("body").cast(pa.binary()).to_pylist()):
+                total += np.bincount(pairs, minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["pairs", "n"])
 
     bodies = docs.select(F.coalesce(text, F.lit("")).alias("body"))
@@ -65,13 +83,12 @@ def rarity_ranks(docs: DataFrame, text: str = "text") -> np.ndarray:
     return ranks
 
 
-def features(text: str, ranks: np.ndarray) -> np.ndarray:
-    """Hashes of the text's features in text order; an empty text has none.
+def features(raw: bytes, pairs: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Hashes of a text's features in text order, given its ``equal_pairs``; an empty text has none.
 
     A short text adds its narrow windows of the highest entropy, and one below their size
     is a single feature.
     """
-    raw = text.encode()
     if not raw:
         return np.empty(0, np.uint64)
     data = np.frombuffer(raw.ljust(NARROW, b"\0"), np.uint8)
@@ -79,7 +96,7 @@ def features(text: str, ranks: np.ndarray) -> np.ndarray:
     found = []
     if len(data) >= WINDOW:
         wide = hashes.every(WINDOW)
-        rarity = (ranks[equal_pairs(data)] << np.uint64(53)) | (wide >> np.uint64(11))
+        rarity = (ranks[pairs] << np.uint64(53)) | (wide >> np.uint64(11))
         at, wins = np.unique(window_minima(rarity, min(STRETCH, len(rarity))), return_counts=True)
         found.append(wide[at[wins >= min(WINS, wins.max())]])
     if len(data) < SHORT:
@@ -89,9 +106,14 @@ def features(text: str, ranks: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def fingerprint(text: str | None, ranks: np.ndarray) -> bytes:
-    """Chain of Bloom filters of the text's features; equal texts have equal chains."""
-    found = features(text or "", ranks)
+def fingerprints(texts: list[str | None], ranks: np.ndarray) -> list[bytes]:
+    """Fingerprint of every text; equal texts have equal ones, and null counts as empty."""
+    raws = [(t or "").encode() for t in texts]
+    return [_chain(features(raw, pairs, ranks)) for raw, pairs in zip(raws, pairs_of_each(raws))]
+
+
+def _chain(found: np.ndarray) -> bytes:
+    """Chain of Bloom filters that hold the features in order."""
     chain = np.zeros((-(-len(found) // FEATURES_PER_FILTER), FILTER_BITS), np.uint8)
     number = np.arange(len(found)) // FEATURES_PER_FILTER
     for k in range(BITS_PER_FEATURE):
@@ -123,7 +145,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str], ranks: np.ndarray
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [pa.array([fingerprint(t, ranks) for t in batch.column(c).to_pylist()], pa.binary()) for c in columns]
+            made = [pa.array(fingerprints(batch.column(c).to_pylist(), ranks), pa.binary()) for c in columns]
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], names)
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields]

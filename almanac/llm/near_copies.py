@@ -34,6 +34,9 @@ BANDS, BAND_ROWS = 26, 5
 COMPONENTS = BANDS * BAND_ROWS
 #: Pairs whose signatures agree this much are verified; at an overlap of 0.8 this is 5 standard deviations below.
 LEAST_AGREEMENT = 0.62
+#: Documents of a bucket with which all others of it are compared in one round.
+LEADERS = 4
+PAIR = ["a", "b", "root_a", "root_b"]
 #: Documents whose signatures are made together.
 BLOCK_DOCS = 1000
 
@@ -160,22 +163,22 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose signatures agree well enough to be verified."""
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, COMPONENTS) for c in ("sketch", "sketch_b"))
-        yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
+        yield batch.select(PAIR).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose bags overlap by ``OVERLAP``."""
     for batch in batches:
         pairs = zip(batch.column("bag").to_pylist(), batch.column("bag_b").to_pylist())
-        yield batch.select(["a", "b"]).filter(pa.array([overlap(a, b) >= OVERLAP for a, b in pairs], pa.bool_()))
+        yield batch.select(PAIR).filter(pa.array([overlap(a, b) >= OVERLAP for a, b in pairs], pa.bool_()))
 
 
 def connect(links: DataFrame, tables: ScratchTables) -> DataFrame:
     """``node`` and ``root`` for every node of ``links`` (a, b): equal roots mean connected.
 
-    Each round, every node joins the neighbour with the smallest pseudo-random rank if that
-    is below its own, and links between joined nodes are redrawn between their targets.
-    Ranks change by round, so long chains shrink by a constant factor each time.
+    Each turn, every node joins the neighbour with the smallest rank if that is below its
+    own, and links between joined nodes are redrawn between their targets.  Ranks are
+    pseudo-random and change by turn, so long chains shrink by a constant factor each time.
     """
     links = tables.store(links.select("a", "b").distinct())
     roots = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node"))
@@ -183,15 +186,20 @@ def connect(links: DataFrame, tables: ScratchTables) -> DataFrame:
     while not links.isEmpty():
         turn += 1
         both = links.union(links.select("b", "a"))
-        best = both.groupBy("a").agg(F.min(F.struct(F.xxhash64("b", F.lit(turn)).alias("rank"), "b")).alias("best"))
-        joins = best.where(F.col("best.rank") < F.xxhash64("a", F.lit(turn))).select(F.col("a").alias("old"), F.col("best.b").alias("new"))
-        joins = tables.store(joins)
-        roots = roots.join(joins, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
-        roots = tables.store(roots)
+        # By id first: most links lead to a bucket's smallest id, and those are settled at once.
+        rank = (lambda end: F.col(end)) if turn == 1 else (lambda end: F.xxhash64(end, F.lit(turn)))
+        best = both.groupBy("a").agg(F.min(F.struct(rank("b").alias("rank"), "b")).alias("best"))
+        joins = tables.store(best.where(F.col("best.rank") < rank("a")).select(F.col("a").alias("old"), F.col("best.b").alias("new")))
+        roots = follow(roots, joins)
         for end in ("a", "b"):
             links = links.join(joins, F.col(end) == F.col("old"), "left").withColumn(end, F.coalesce("new", end)).select("a", "b")
         links = tables.store(links.where("a <> b").distinct())
-    return roots
+    return tables.store(roots)
+
+
+def follow(roots: DataFrame, joins: DataFrame) -> DataFrame:
+    """``roots`` (node, root) after each root in ``joins`` (old, new) has joined another."""
+    return roots.join(joins, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
 
 
 def near_copy_classes(docs: DataFrame, work: str) -> DataFrame:
@@ -218,33 +226,33 @@ def near_copy_classes(docs: DataFrame, work: str) -> DataFrame:
     met = buckets.select("node").distinct()
     bags = tables.store(rows.select("node", "body").join(met, "node", "left_semi").mapInArrow(_bags, "node long, bag binary"))
 
-    links = spark.createDataFrame([], "a long, b long")
-    classes = spark.createDataFrame([], "node long, root long")
+    classes = tables.store(met.withColumn("root", F.col("node")))
     turn, found = 0, 1
     while found:
         # Buckets whose documents are all in one class have nothing left to compare.
-        now = buckets.join(classes, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-        rank = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
+        now = buckets.join(classes, "node")
+        first = [F.col("node") if turn + k == 0 else F.xxhash64("node", F.lit(turn * LEADERS + k)) for k in range(LEADERS)]
         leaders = now.groupBy("band").agg(
-            F.min(F.struct(rank.alias("rank"), F.col("node").alias("b"), F.col("root").alias("root_b"))).alias("leader"),
+            F.array(*[F.min(F.struct(rank.alias("rank"), F.col("node").alias("b"), F.col("root").alias("root_b"))) for rank in first]).alias("leaders"),
             (F.min("root") != F.max("root")).alias("open"),
         )
-        leaders = tables.store(leaders.where("open").select("band", "leader.b", "leader.root_b"))
+        leaders = tables.store(leaders.where("open").select("band", F.explode("leaders").alias("leader")).select("band", "leader.b", "leader.root_b"))
         pairs = now.join(leaders, "band").where("root <> root_b")
-        pairs = pairs.select(F.col("node").alias("a"), "b").distinct()
-        other = {c: bags if c == "bag" else sketches for c in ("sketch", "bag")}
+        pairs = pairs.select(F.col("node").alias("a"), "b", F.col("root").alias("root_a"), "root_b").distinct()
+        other = {"sketch": sketches, "bag": bags}
 
         def beside(pairs: DataFrame, c: str) -> DataFrame:
             left = other[c].select(F.col("node").alias("a"), c)
             right = other[c].select(F.col("node").alias("b"), F.col(c).alias(f"{c}_b"))
             return pairs.join(left, "a").join(right, "b")
 
-        close = tables.store(beside(pairs, "sketch").mapInArrow(_agreeing, "a long, b long"))
-        fresh = tables.store(beside(close, "bag").mapInArrow(_verified, "a long, b long"))
+        columns = ", ".join(f"{c} long" for c in PAIR)
+        close = tables.store(beside(pairs, "sketch").mapInArrow(_agreeing, columns))
+        fresh = tables.store(beside(close, "bag").mapInArrow(_verified, columns))
         found = fresh.count()
         if found:
-            links = links.union(fresh)
-            classes = connect(links, tables)
+            joined = connect(fresh.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), tables)
+            classes = tables.store(follow(classes, joined.select(F.col("node").alias("old"), F.col("root").alias("new"))))
         turn += 1
 
     known = chosen.join(classes, "node", "left").select("digest", "node", F.coalesce("root", "node").alias("root"))
