@@ -70,7 +70,7 @@ def shingle_bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     place = np.arange(len(words)) - first[text]
     begins = place <= n[text] - size
     total = np.zeros(len(words), np.uint64)
-    for k in range(SHINGLE_WORDS):
+    for k in range(min(SHINGLE_WORDS, len(words))):
         rest = len(words) - k
         part = mix(words[k:] + _salt(k + 1))
         total[:rest] += np.where(size[:rest] > k, part, np.uint64(0))
