@@ -14,7 +14,7 @@ from almanac.settings import DEFAULT, Settings
 
 # Text form of a stored local date-time; anything else, including the zero date
 # "0000-00-00 00:00:00", means the record is undated.
-LOCAL_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOCAL_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -73,6 +73,12 @@ def period_bounds(m: str) -> tuple[str, str, str] | None:
     return grain, start.isoformat(), end.isoformat()
 
 
+def period_dates(m: str) -> tuple[str, str] | None:
+    """Half-open ``yyyy-MM-dd`` range of an archive ``m`` value, None when it names no real date."""
+    bounds = period_bounds(m)
+    return bounds and bounds[1:]
+
+
 def in_period(posts: DataFrame, m: str, post_type: str, settings: Settings = DEFAULT) -> DataFrame:
     """Published records of one type dated inside the archive period named by ``m``.
 

@@ -12,17 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.dates import period_end, period_start
+from almanac.functions.dates import period_start
 from almanac.operators.filters import period_bounds, published
 from almanac.operators.listings import by_date_order
-from almanac.operators.positions import small_positions, with_positions
+from almanac.operators.positions import with_positions
 from almanac.settings import DEFAULT, Settings
 
 GRAINS = ("year", "month", "day")
 
-# Largest page offset served by a top-k sort; deeper pages are ranked in full.
-TOP_K_ROWS = 100_000
-
 # Pages per row in the first step of the page explosion in ``page_rows``.
 PAGE_CHUNK = 4096
 
@@ -69,9 +66,8 @@ def page_of_period(
 ) -> DataFrame:
     """One page of the archive of ``post_type`` for the period ``m`` (4, 6 or 8 digits).
 
-    The period filter is a half-open date range that reaches the scan.  Shallow
-    pages use a top-k sort; deep pages rank the whole period across tasks.
-    Output: ``id``, ``post_date``, ``rank``.
+    Records are counted per day first, at most 366 rows, which tells the days that hold
+    the page; only their records are ranked.  Output: ``id``, ``post_date``, ``rank``.
     """
     size = page_size or settings.page_size
     if page < 1 or size < 1:
@@ -86,11 +82,18 @@ def page_of_period(
         (d >= F.lit(start).cast("timestamp_ntz")) & (d < F.lit(end).cast("timestamp_ntz"))
     ).select("id", "post_date")
     first, last = (page - 1) * size + 1, page * size
-    if last <= TOP_K_ROWS:
-        top = in_range.orderBy(*by_date_order()).limit(last)
-        ranked = small_positions(top, by_date_order(), name="rank")
-    else:
-        ranked = with_positions(in_range, by_date_order(), name="rank")
+    before, held, days = 0, 0, []
+    counts = in_range.groupBy(F.to_date("post_date").alias("day")).count()
+    for row in sorted(counts.collect(), key=lambda r: r["day"], reverse=True):
+        if held + row["count"] < first:
+            before = held + row["count"]
+        elif held < last:
+            days.append(row["day"])
+        held += row["count"]
+    if not days:
+        return in_range.where(F.lit(False)).select("*", F.lit(None).cast("int").alias("rank"))
+    on_days = in_range.where(F.to_date("post_date").between(days[-1], days[0]))
+    ranked = with_positions(on_days, by_date_order(), name="rank").withColumn("rank", (F.col("rank") + before).cast("int"))
     return ranked.where(F.col("rank").between(first, last)).select("id", "post_date", "rank")
 
 
@@ -157,8 +160,3 @@ def with_page_totals(routed: DataFrame, counts: DataFrame) -> DataFrame:
     return joined.withColumn("records", F.coalesce("records", F.lit(0))).withColumn(
         "pages", F.coalesce("pages", F.lit(0))
     )
-
-
-def period_end_for(grain: str) -> object:
-    """Column giving the end of a ``period_start`` of a fixed grain."""
-    return period_end(F.lit(grain), F.col("period_start"))

@@ -19,8 +19,9 @@ from almanac.sources.tables import read_table
 
 IMAGE_COLUMNS = ["post_author", "post_date", "post_type", "post_status", "post_title"]
 IMAGE_OUTPUT = ["id", "deleted", "changed_at", *IMAGE_COLUMNS]
-# Latest images as a merge state: the change id breaks ties in ``changed_at``.
-STATE_COLUMNS = [*IMAGE_OUTPUT, "change_id"]
+# Latest images as a merge state: the change id breaks ties in ``changed_at``, and an
+# update's new image outranks its old one, which may arrive in another batch.
+STATE_COLUMNS = [*IMAGE_OUTPUT, "change_id", "is_new"]
 
 
 def latest_images(changes: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def latest_images(changes: DataFrame) -> DataFrame:
     rank = F.struct(
         F.col("changed_at"), F.col("change_id"), (F.col("image") == "new").alias("is_new")
     )
-    row = F.struct("op", "changed_at", "change_id", *IMAGE_COLUMNS)
+    row = F.struct("op", "changed_at", "change_id", (F.col("image") == "new").alias("is_new"), *IMAGE_COLUMNS)
     latest = changes.groupBy("id").agg(F.max_by(row, rank).alias("__latest"))
     deleted = F.col("__latest.op") == "delete"
     return latest.select(
@@ -42,24 +43,16 @@ def latest_images(changes: DataFrame) -> DataFrame:
         F.col("__latest.changed_at").alias("changed_at"),
         *[F.when(~deleted, F.col(f"__latest.{c}")).alias(c) for c in IMAGE_COLUMNS],
         F.col("__latest.change_id").alias("change_id"),
+        F.col("__latest.is_new").alias("is_new"),
     )
 
 
-def merge_latest(state: DataFrame, images: DataFrame) -> DataFrame:
-    """Combine two tables of latest images (``STATE_COLUMNS``), keeping the later per id.
-
-    Later means greater ``(changed_at, change_id)``, the rule ``latest_images`` uses,
-    so merging is associative and commutative and replaying a batch changes nothing.
-    """
-    return reduce_latest(state.select(*STATE_COLUMNS).unionByName(images.select(*STATE_COLUMNS)))
-
-
 def reduce_latest(images: DataFrame) -> DataFrame:
     """One row per id of a table of latest images (``STATE_COLUMNS``): the later one wins.
 
     Repeated rows and any order of arrival give the same result.
     """
-    rank = F.struct(F.col("changed_at"), F.col("change_id"))
+    rank = F.struct("changed_at", "change_id", "is_new")
     row = F.struct(*[F.col(c) for c in STATE_COLUMNS if c != "id"])
     merged = images.groupBy("id").agg(F.max_by(row, rank).alias("__m"))
     return merged.select("id", *[F.col(f"__m.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])

@@ -162,11 +162,6 @@ def refresh_archive_index(
     return spark.read.parquet(path).select(*INDEX_COLUMNS)
 
 
-def latest_index(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest finished version of the index under ``root``, or None."""
-    return read_latest(spark, root)
-
-
 # DuckDB SQL stating each job's result over the raw tables.
 ARCHIVE_INDEX_SQL = f"""
 WITH p AS ({PARSED_POSTS}), r AS (SELECT post_type, d FROM p WHERE post_status = 'publish')

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from almanac.functions.dates import calendar_columns, parse_local_datetime, week_end, week_start
 from almanac.functions.markup import day_label, display_text, month_label, period_url, record_url, week_label
 from almanac.operators.buckets import KIND_KEYS, bucket_counts
-from almanac.operators.filters import in_period, published
+from almanac.operators.filters import in_period, period_dates, published
 from almanac.operators.listings import dated_listing, ordered_listing
 from almanac.plans.sql import PARSED_POSTS, WEEK_OF_D
 from almanac.settings import DEFAULT, Settings
@@ -69,7 +69,7 @@ def period_posts(
     spark: SparkSession, data_dir: str, post_type: str = "book", m: str = "2023", settings: Settings = DEFAULT
 ) -> DataFrame:
     """Published records of one type in the year, month or day archive named by ``m``."""
-    return in_period(load_posts(spark, data_dir), m, post_type, settings).select("id", "post_date", "post_title")
+    return in_period(load_posts(spark, data_dir, period_dates(m)), m, post_type, settings).select("id", "post_date", "post_title")
 
 
 def archive_counts(
@@ -201,8 +201,8 @@ def list_by_date(
 ) -> DataFrame:
     """Whole published records of one type, newest first, undated last, with positions."""
     records = published(load_posts(spark, data_dir), post_type, settings)
-    listed = ordered_listing(records, "postbypost", limit)
-    return listed.select("pos", "id", "post_date", "post_title", "post_author")
+    columns = ["id", "post_date", "post_title", "post_author"]
+    return ordered_listing(records.select(*columns), "postbypost", limit).select("pos", *columns)
 
 
 def list_by_title(
@@ -210,8 +210,8 @@ def list_by_title(
 ) -> DataFrame:
     """Whole published records of one type by raw title, case-insensitively, with positions."""
     records = published(load_posts(spark, data_dir), post_type, settings)
-    listed = ordered_listing(records, "alpha", limit)
-    return listed.select("pos", "id", "post_title", "post_date")
+    columns = ["id", "post_title", "post_date"]
+    return ordered_listing(records.select(*columns), "alpha", limit).select("pos", *columns)
 
 
 def custom_join_authors(spark: SparkSession, data_dir: str, post_type: str = "post", settings: Settings = DEFAULT) -> DataFrame:

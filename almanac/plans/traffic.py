@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.markup import period_url
-from almanac.operators.filters import published
+from almanac.operators.filters import period_dates, published
 from almanac.operators.paging import (
     page_of_period,
     page_rows,
@@ -155,7 +155,7 @@ def archive_page(
     settings: Settings = DEFAULT,
 ) -> DataFrame:
     """One page of the ``post_type`` archive of period ``m``."""
-    return page_of_period(load_posts(spark, data_dir), post_type, m, page, page_size, settings)
+    return page_of_period(load_posts(spark, data_dir, period_dates(m)), post_type, m, page, page_size, settings)
 
 
 def archive_page_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -340,18 +340,17 @@ def archive_hits_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_archive_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_archive_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors per requested type and period, from mergeable sketches.
 
-    HyperLogLog++ keeps a fixed-size sketch per group, merged across tasks, so a
-    period with millions of visitors costs the same memory as a quiet one.  A
-    relative standard deviation of 2% (8192 registers, about 6 KB per group) keeps
-    estimates well inside 10% of the exact count; halving it would double every
-    sketch in the aggregation buffers.
+    A sketch has a bounded size, so a period with millions of visitors costs the same
+    memory as a quiet one, and counts of a few visitors are exact.  Repeated lines cannot
+    change a distinct count, so the log is not de-duplicated and never shuffled.
     """
-    hits = _archive_hits(spark, data_dir)
+    routed = routed_log(spark, data_dir, dedupe=False, columns=["client_id"])
+    hits = routed.where(F.col("rule").isNotNull() & F.col("period_start").isNotNull())
     return hits.groupBy("post_type", "grain", "period_start").agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("visitors")
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", 12)).cast("double").alias("visitors")
     )
 
 

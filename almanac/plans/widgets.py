@@ -41,8 +41,8 @@ def widget_rows(spark: SparkSession, data_dir: str, kind: str, post_type: str =
 
 
 def widget_html(rows: DataFrame) -> DataFrame:
-    """The widget's whole list as one string, links joined in ``pos`` order."""
-    return render_list(rows)
+    """The widget's whole list as one string, links (or menu options) joined in ``pos`` order."""
+    return render_list(rows, link_col="option" if "option" in rows.columns else "link")
 
 
 def monthly_archive_links(spark: SparkSession, data_dir: str, post_type: str = "post", settings: Settings = DEFAULT) -> DataFrame:

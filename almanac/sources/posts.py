@@ -29,6 +29,14 @@ def as_posts(raw: DataFrame, date_columns: tuple[str, ...] = DATE_COLUMNS) -> Da
     return out
 
 
-def load_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the posts table of ``folder`` with its declared schema, dates converted."""
-    return as_posts(read_table(spark, folder, "posts"))
+def load_posts(spark: SparkSession, folder: str, dated: tuple[str, str] | None = None) -> DataFrame:
+    """Read the posts table of ``folder`` with its declared schema, dates converted.
+
+    ``dated`` (``yyyy-MM-dd`` start and end) keeps only records dated in that half-open
+    range.  Stored dates sort as text, so the range is applied before the conversion and
+    reaches the scan.
+    """
+    raw = read_table(spark, folder, "posts")
+    if dated is not None:
+        raw = raw.where((raw["post_date"] >= dated[0]) & (raw["post_date"] < dated[1]))
+    return as_posts(raw)

@@ -1,8 +1,8 @@
 """Where jobs keep what they write: checkpoints, versioned tables and stream state.
 
 Everything goes under one shared root that the cluster names: the session's
-``spark.checkpoint.dir`` (or the checkpoint directory already set on the context),
-else the SQL warehouse directory.  Nothing is written to a machine-local
+``spark.checkpoint.dir`` (or the checkpoint directory already set on the context).
+Only a session on one machine may leave it unset; it uses the SQL warehouse directory.  Nothing is written to a machine-local
 temporary folder, so the files survive the loss of any executor.
 
 Tables are versioned: each write goes to a new directory, and readers take the
@@ -28,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -133,14 +133,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as an append-only file stream.
 
-    The folder may hold other tables too; ``pathGlobFilter`` keeps the stream on the
-    files of this one: ``<name>.parquet`` and any later file named ``<name>*.parquet``
-    (such as ``posts-000002.parquet``), which later batches pick up.
+    The table may be one file, a folder of part files, or both with files added later
+    under a name that begins with the table's (such as ``posts-000002.parquet``).
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder.rstrip("/"))
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

@@ -27,9 +27,6 @@ from almanac.sources.posts import as_posts
 from almanac.sources.storage import job_root, path_exists, read_latest, write_version
 from almanac.sources.tables import SCHEMAS, read_table, stream_table
 
-# How long after a log line's own logging time a repeated copy may still arrive.
-COPY_DELAY = "7 days"
-
 
 def _publish_each_batch(table_root: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -94,31 +91,43 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, job_dir: str | None
     return run_stream_counts(spark, data_dir, "daily", job_dir or job_root(spark, "stream_daily_counts", data_dir))
 
 
-def route_hits_stream(stream: DataFrame, types: DataFrame) -> DataFrame:
-    """Streaming hits per routed (type, grain, period), each ``request_id`` counted once.
+def _count_new_hits(types: DataFrame, job: str):
+    """Batch step that stores the archive hits of requests not counted before.
 
-    Copies of a line share its ``logged_at``; the watermark on it lets the
-    de-duplication state forget ids once no copy can still arrive, so that state
-    stays bounded while the log grows.
+    Copies of a line share its ``logged_at``, so a request only has to be looked up among
+    those of its own logging day, however late it arrives.  Each batch writes under its
+    own id, and a batch replayed after a restart ignores and replaces what it had written.
     """
-    timed = stream.withColumn("__logged", F.col("logged_at").cast("timestamp"))
-    unique = timed.withWatermark("__logged", COPY_DELAY).dropDuplicatesWithinWatermark(["request_id"])
-    routed = route(unique, types).where(F.col("rule").isNotNull() & F.col("period_start").isNotNull())
-    return routed.groupBy("post_type", "grain", "period_start").agg(F.count(F.lit(1)).alias("hits"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = batch.select("request_id", "url", F.to_date("logged_at").alias("logged_day")).dropDuplicates(["request_id"])
+        hits = route(lines, types).where(F.col("rule").isNotNull() & F.col("period_start").isNotNull())
+        hits = hits.select("request_id", "post_type", "grain", "period_start", "logged_day")
+        if path_exists(spark, f"{job}/requests"):
+            counted = spark.read.parquet(f"{job}/requests").where(F.col("batch") != batch_id)
+            hits = hits.join(counted.select("logged_day", "request_id"), ["logged_day", "request_id"], "left_anti")
+        stored = f"{job}/requests/batch={batch_id}"
+        hits.repartition("logged_day", F.pmod("request_id", F.lit(8))).write.mode("overwrite").partitionBy("logged_day").parquet(stored)
+        schema = "request_id long, post_type string, grain string, period_start date, logged_day date"
+        fresh = spark.read.schema(schema).parquet(stored)
+        sums = fresh.groupBy("post_type", "grain", "period_start").agg(F.count(F.lit(1)).alias("hits"))
+        sums.write.mode("overwrite").parquet(f"{job}/hits/batch={batch_id}")
+
+    return count
 
 
 def stream_route_hits(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
-    """Archive hits per type and period kept current over the access-log stream."""
+    """Archive hits per type and period kept current over the access-log stream.
+
+    Every request counts once, also when its line is logged late or shipped again later.
+    """
     job = job_dir or job_root(spark, "stream_route_hits", data_dir)
     types = read_table(spark, data_dir, "post_types").select("post_type")
-    hits = route_hits_stream(stream_table(spark, data_dir, "requests"), types)
-    writer = hits.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(f"{job}/hits"))
-    _run(writer, f"{job}/checkpoint")
-    result = read_latest(spark, f"{job}/hits")
-    cols = ["post_type", "grain", "period_start", "hits"]
-    if result is None:
+    _run(stream_table(spark, data_dir, "requests").writeStream.foreachBatch(_count_new_hits(types, job)), f"{job}/checkpoint")
+    if not path_exists(spark, f"{job}/hits"):
         return spark.createDataFrame([], "post_type string, grain string, period_start date, hits bigint")
-    return result.select(*cols)
+    return spark.read.parquet(f"{job}/hits").groupBy("post_type", "grain", "period_start").agg(F.sum("hits").alias("hits"))
 
 
 def _append_batch(updates_root: str):
@@ -138,8 +147,8 @@ def stream_apply_post_changes(spark: SparkSession, data_dir: str, job_dir: str |
     or repeated delivery never displaces a later change.  In update mode each batch
     emits only the ids it changed, and those rows are written under the batch's id,
     so a batch costs what it changed, not the size of the table, and a batch replayed
-    after a restart rewrites its own folder.  The table is the same latest-per-id
-    reduction over the written batches.  Deletions are kept as markers in the
+    after a restart rewrites its own folder.  At the end of a run, the new batches are
+    merged into the table by the same latest-per-id reduction.  Deletions are kept as markers in the
     state; the returned table leaves them out.
     """
     job = job_dir or job_root(spark, "stream_post_changes", data_dir)
@@ -150,5 +159,15 @@ def stream_apply_post_changes(spark: SparkSession, data_dir: str, job_dir: str |
     cols = ["id", "changed_at", "post_author", "post_date", "post_type", "post_status", "post_title"]
     if not path_exists(spark, updates_root):
         return spark.createDataFrame([], SCHEMAS["post_changes"]).select(*cols)
-    state = reduce_latest(spark.read.parquet(updates_root).drop("batch"))
-    return state.where(~F.col("deleted")).select(*cols)
+    # Batches since the last compaction are merged into a new version of the table.
+    updates, table = spark.read.parquet(updates_root), read_latest(spark, f"{job}/table")
+    merged_to = -1 if table is None else table.agg(F.max("merged_to")).first()[0]
+    last = updates.agg(F.max("batch")).first()[0]
+    if last is not None and (merged_to is None or last > merged_to):
+        rows = updates.where(F.col("batch") > F.lit(-1 if merged_to is None else merged_to)).drop("batch")
+        rows = rows if table is None else rows.unionByName(table.drop("merged_to"))
+        write_version(reduce_latest(rows).withColumn("merged_to", F.lit(last).cast("long")), f"{job}/table")
+        table = read_latest(spark, f"{job}/table")
+    if table is None:
+        return spark.createDataFrame([], SCHEMAS["post_changes"]).select(*cols)
+    return table.where(~F.col("deleted")).select(*cols)

@@ -145,3 +145,48 @@ def test_applying_the_feed_to_current_posts_changes_nothing(spark, small, medium
         assert merged.columns == posts.columns
         assert merged.exceptAll(posts).count() == 0
         assert posts.exceptAll(merged).count() == 0
+
+
+def test_an_updates_images_may_arrive_in_separate_batches(spark, scratch):
+    # Made-up change feed: one update per id, its two images delivered apart.
+    inserts = [(i, T(2026, 1, 1), "insert", "new", i, 0, "2020-01-01 00:00:00", "book", "draft", "v1") for i in range(20)]
+    images = {
+        image: [(100 + i, T(2026, 1, 2), "update", image, i, 0, "2020-01-01 00:00:00", "book", "publish", title) for i in range(20)]
+        for image, title in (("old", "v1"), ("new", "v2"))
+    }
+    for order in (("old", "new"), ("new", "old")):
+        folder, job = f"{scratch}/images_{order[0]}", f"{scratch}/images_{order[0]}_job"
+        os.makedirs(folder)
+        _write_changes(inserts, f"{folder}/post_changes.parquet")
+        for k, image in enumerate(order):
+            _write_changes(images[image], f"{folder}/post_changes-{k}.parquet")
+            rows = stream_apply_post_changes(spark, folder, job).collect()
+        assert len(rows) == 20 and {r.post_title for r in rows} == {"v2"}
+
+
+def test_streams_read_tables_stored_as_folders(spark, small, scratch):
+    folder = f"{scratch}/folders"
+    for name in ("posts", "requests", "post_types", "post_changes"):
+        read_table(spark, small, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    got = run_stream_counts(spark, folder, "daily", f"{scratch}/folders_daily")
+    _same(got, bucket_counts(published(as_posts(read_table(spark, small, "posts")), None), "daily", by=["post_type"]))
+    assert stream_route_hits(spark, folder, f"{scratch}/folders_hits").count() > 0
+    assert stream_apply_post_changes(spark, folder, f"{scratch}/folders_changes").count() > 0
+
+
+def test_late_and_repeated_log_lines_count_once(spark, small, scratch):
+    folder, job = f"{scratch}/late", f"{scratch}/late_job"
+    os.makedirs(folder)
+    pq.write_table(pq.read_table(f"{small}/post_types.parquet"), f"{folder}/post_types.parquet")
+    # Made-up log lines: (request, day it was logged).
+    files = [[(1, 20), (2, 20), (2, 20)], [(3, 1), (4, 21)], [(1, 20), (3, 1), (5, 22)]]
+    kind = pq.read_schema(f"{small}/requests.parquet")
+    for k, lines in enumerate(files):
+        rows = [
+            {n: None for n in kind.names}
+            | {"request_id": i, "url": "/2014/06/book/", "logged_at": T(2026, 3, day), "requested_at": T(2026, 3, day), "client_id": "c"}
+            for i, day in lines
+        ]
+        pq.write_table(pa.Table.from_pylist(rows, schema=kind), f"{folder}/requests{f'-{k}' if k else ''}.parquet")
+        hits = stream_route_hits(spark, folder, job).collect()
+    assert [r.hits for r in hits] == [5]
