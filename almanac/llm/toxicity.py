@@ -92,7 +92,7 @@ class ToxicityModel:
 
 
 def fit(
-    rows: list[tuple[int, list[int], list[int]]],
+    rows: list[tuple[int, bytes, bytes | None]],
     names: list[str],
     counterfactual: float = 1.0,
     ridge: float = 1e-3,
@@ -101,6 +101,8 @@ def fit(
 ) -> ToxicityModel:
     """Fits the weights of ``names`` to rows of (label, features, features after the swap).
 
+    Features are 32-bit numbers into ``names``; those after the swap are None if equal.
+
     Minimises log loss + ``counterfactual`` x mean squared change of the logit under the
     swap + ``ridge`` x squared weights.  Without rows of both labels, the model has no
     weights and calls everything not toxic.
@@ -108,12 +110,14 @@ def fit(
     labels = np.array([r[0] for r in rows], float)
     if not 0 < labels.sum() < len(labels):
         return ToxicityModel({}, -50.0, groups)
-    at = np.repeat(np.arange(len(rows)), [len(r[1]) for r in rows])
-    cols = np.fromiter((c for r in rows for c in r[1]), np.int64)
-    swaps = [(set(r[1]) - set(r[2]), set(r[2]) - set(r[1])) for r in rows if set(r[1]) != set(r[2])]
-    s_at = np.repeat(np.arange(len(swaps)), [len(a) + len(b) for a, b in swaps])
-    s_cols = np.fromiter((c for a, b in swaps for c in (*sorted(a), *sorted(b))), np.int64)
-    s_sign = np.fromiter((s for a, b in swaps for s in (*[1.0] * len(a), *[-1.0] * len(b))), float)
+    at = np.repeat(np.arange(len(rows)), [len(r[1]) // 4 for r in rows])
+    cols = np.frombuffer(b"".join(r[1] for r in rows), np.int32)
+    pairs = [[np.frombuffer(x, np.int32) for x in r[1:]] for r in rows if r[2] is not None]
+    swaps = [(np.setdiff1d(a, b), np.setdiff1d(b, a)) for a, b in pairs]
+    if swaps:
+        s_at = np.repeat(np.arange(len(swaps)), [len(a) + len(b) for a, b in swaps])
+        s_cols = np.concatenate([x for swap in swaps for x in swap])
+        s_sign = np.concatenate([np.full(len(x), sign) for swap in swaps for x, sign in zip(swap, (1.0, -1.0))])
 
     w, m, v = (np.zeros(len(names) + 1) for _ in range(3))  # the last one is the bias
     for step in range(1, steps + 1):
@@ -178,13 +182,13 @@ def train(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, sam
             for body in batch.column("body").to_pylist():
                 words = set(_WORD.findall(body.lower()))
                 other = {swapped(w, groups) or w for w in words}
-                sets.append([sorted({number[f] for w in ws for f in known.hits(w)}) for ws in (words, other)])
-            kind = pa.list_(pa.int32())
-            cols = [batch.column("label"), pa.array([s[0] for s in sets], kind), pa.array([s[1] for s in sets], kind)]
+                found, after = (np.array(sorted({number[f] for w in ws for f in known.hits(w)}), np.int32).tobytes() for ws in (words, other))
+                sets.append((found, None if after == found else after))
+            cols = [batch.column("label"), *(pa.array([s[k] for s in sets], pa.binary()) for k in (0, 1))]
             yield pa.RecordBatch.from_arrays(cols, ["label", "found", "after_swap"])
 
-    sample = texts.mapInArrow(reduce, "label long, found array<int>, after_swap array<int>").collect()
-    return fit(sorted((r.label, r.found, r.after_swap) for r in sample), names, **options)
+    sample = texts.mapInArrow(reduce, "label long, found binary, after_swap binary").collect()
+    return fit(sorted(((r.label, bytes(r.found), r.after_swap) for r in sample), key=lambda r: r[:2]), names, **options)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
