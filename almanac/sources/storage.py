@@ -135,9 +135,14 @@ class ScratchTables:
         self.path = f"{root.rstrip('/')}/{new_version_name()}"
         self.written: list[str] = []
 
-    def store(self, df: DataFrame) -> DataFrame:
-        """Writes ``df`` and returns it as read from the shared folder."""
+    def store(self, df: DataFrame, files: int | None = None) -> DataFrame:
+        """Writes ``df`` and returns it as read from the shared folder.
+
+        ``files`` is the most files (and last tasks) a small table needs; without it
+        every partition writes its own.
+        """
         path = f"{self.path}/{len(self.written)}"
+        df = df.coalesce(files) if files else df
         df.write.mode("errorifexists").parquet(path)
         self.written.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
