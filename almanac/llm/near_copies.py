@@ -39,6 +39,8 @@ LEADERS = 4
 PAIR = ["a", "b", "root_a", "root_b"]
 #: Documents whose signatures are made together.
 BLOCK_DOCS = 1000
+#: Documents whose rows one file of a work table holds, unless that leaves cores idle.
+FILE_DOCS = 20_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -173,14 +175,15 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(PAIR).filter(pa.array([overlap(a, b) >= OVERLAP for a, b in pairs], pa.bool_()))
 
 
-def connect(links: DataFrame, tables: ScratchTables) -> DataFrame:
+def connect(links: DataFrame, tables: ScratchTables, files: int | None = None) -> DataFrame:
     """``node`` and ``root`` for every node of ``links`` (a, b): equal roots mean connected.
 
     Each turn, every node joins the neighbour with the smallest rank if that is below its
     own, and links between joined nodes are redrawn between their targets.  Ranks are
     pseudo-random and change by turn, so long chains shrink by a constant factor each time.
+    ``files`` bounds the files of each work table.
     """
-    links = tables.store(links.select("a", "b").distinct())
+    links = tables.store(links.select("a", "b").distinct(), files)
     roots = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node"))
     turn = 0
     while not links.isEmpty():
@@ -189,12 +192,12 @@ def connect(links: DataFrame, tables: ScratchTables) -> DataFrame:
         # By id first: most links lead to a bucket's smallest id, and those are settled at once.
         rank = (lambda end: F.col(end)) if turn == 1 else (lambda end: F.xxhash64(end, F.lit(turn)))
         best = both.groupBy("a").agg(F.min(F.struct(rank("b").alias("rank"), "b")).alias("best"))
-        joins = tables.store(best.where(F.col("best.rank") < rank("a")).select(F.col("a").alias("old"), F.col("best.b").alias("new")))
+        joins = tables.store(best.where(F.col("best.rank") < rank("a")).select(F.col("a").alias("old"), F.col("best.b").alias("new")), files)
         roots = follow(roots, joins)
         for end in ("a", "b"):
             links = links.join(joins, F.col(end) == F.col("old"), "left").withColumn(end, F.coalesce("new", end)).select("a", "b")
-        links = tables.store(links.where("a <> b").distinct())
-    return tables.store(roots)
+        links = tables.store(links.where("a <> b").distinct(), files)
+    return tables.store(roots, files)
 
 
 def follow(roots: DataFrame, joins: DataFrame) -> DataFrame:
@@ -215,51 +218,53 @@ def near_copy_classes(docs: DataFrame, work: str) -> DataFrame:
 
     made = rows.select("node", "digest", "body").mapInArrow(_sketch, "node long, digest binary, bands array<long>, sketch binary")
     made = tables.store(made)
+    files = max(2 * spark.sparkContext.defaultParallelism, made.count() // FILE_DOCS)
     # One document stands for all with the same text.
-    chosen = tables.store(made.groupBy("digest").agg(F.min("node").alias("node")))
+    chosen = tables.store(made.groupBy("digest").agg(F.min("node").alias("node")), files)
     members = made.join(chosen.select("node"), "node", "left_semi")
     buckets = members.select("node", F.explode("bands").alias("band"))
     # Keys are stored before they are joined, so that Spark can split very large buckets.
-    shared = tables.store(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"))
-    buckets = tables.store(buckets.join(shared, "band", "left_semi"))
-    sketches = members.select("node", "sketch")
+    shared = tables.store(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), files)
+    buckets = tables.store(buckets.join(shared, "band", "left_semi"), files)
     met = buckets.select("node").distinct()
-    bags = tables.store(rows.select("node", "body").join(met, "node", "left_semi").mapInArrow(_bags, "node long, bag binary"))
+    sketches = tables.store(made.select("node", "sketch").join(met, "node", "left_semi").distinct(), files)
+    bags = tables.store(rows.select("node", "body").join(met, "node", "left_semi").coalesce(files).mapInArrow(_bags, "node long, bag binary"), files)
 
-    classes = tables.store(met.withColumn("root", F.col("node")))
+    classes = tables.store(met.withColumn("root", F.col("node")), files)
     turn, found = 0, 1
     while found:
         # Buckets whose documents are all in one class have nothing left to compare.
-        now = buckets.join(classes, "node")
+        # In the first round every document is a class of its own.
+        now = buckets.join(classes, "node").coalesce(files) if turn else buckets.withColumn("root", F.col("node"))
         first = [F.col("node") if turn + k == 0 else F.xxhash64("node", F.lit(turn * LEADERS + k)) for k in range(LEADERS)]
         leaders = now.groupBy("band").agg(
             F.array(*[F.min(F.struct(rank.alias("rank"), F.col("node").alias("b"), F.col("root").alias("root_b"))) for rank in first]).alias("leaders"),
             (F.min("root") != F.max("root")).alias("open"),
         )
-        leaders = tables.store(leaders.where("open").select("band", F.explode("leaders").alias("leader")).select("band", "leader.b", "leader.root_b"))
-        pairs = now.join(leaders, "band").where("root <> root_b")
-        pairs = pairs.select(F.col("node").alias("a"), "b", F.col("root").alias("root_a"), "root_b").distinct()
+        leaders = tables.store(leaders.where("open").select("band", F.explode("leaders").alias("leader")).select("band", "leader.b", "leader.root_b"), files)
+        pairs = now.join(leaders, "band").where("root <> root_b").coalesce(files)
+        pairs = pairs.select(F.col("node").alias("a"), "b", F.col("root").alias("root_a"), "root_b").distinct().coalesce(files)
         other = {"sketch": sketches, "bag": bags}
 
         def beside(pairs: DataFrame, c: str) -> DataFrame:
             left = other[c].select(F.col("node").alias("a"), c)
             right = other[c].select(F.col("node").alias("b"), F.col(c).alias(f"{c}_b"))
-            return pairs.join(left, "a").join(right, "b")
+            return pairs.join(left, "a").coalesce(files).join(right, "b").coalesce(files)
 
         columns = ", ".join(f"{c} long" for c in PAIR)
-        close = tables.store(beside(pairs, "sketch").mapInArrow(_agreeing, columns))
-        fresh = tables.store(beside(close, "bag").mapInArrow(_verified, columns))
+        close = tables.store(beside(pairs, "sketch").mapInArrow(_agreeing, columns), files)
+        fresh = tables.store(beside(close, "bag").mapInArrow(_verified, columns), files)
         found = fresh.count()
         if found:
-            joined = connect(fresh.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), tables)
-            classes = tables.store(follow(classes, joined.select(F.col("node").alias("old"), F.col("root").alias("new"))))
+            joined = connect(fresh.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), tables, files)
+            classes = tables.store(follow(classes, joined.select(F.col("node").alias("old"), F.col("root").alias("new"))), files)
         turn += 1
 
     known = chosen.join(classes, "node", "left").select("digest", "node", F.coalesce("root", "node").alias("root"))
     names = known.groupBy("root").agg(F.min("node").alias("class_id"))
     # The text's digest is read from the signatures, so the result does not hash texts again.
     ids = made.select("node", "digest").join(known.join(names, "root").select("digest", "class_id"), "digest")
-    classes = tables.store(ids.groupBy("node").agg(F.min("class_id").alias("class_id")))
+    classes = tables.store(ids.groupBy("node").agg(F.min("class_id").alias("class_id")), files)
     tables.drop(keep=1)
     return rows.select("doc_id", "node").join(classes, "node").select("doc_id", "class_id")
 
