@@ -6,8 +6,9 @@ characters, so paths alive at a position end within that distance.  Whenever all
 them go back to one boundary, the ids before it are final and are emitted.
 
 Where a character can only begin a piece (the mark that stands for a space), every path
-has a boundary before it.  Spans between such boundaries are searched alone, and a
-worker keeps the ids of the spans it has met.
+has a boundary before it.  Spans between such boundaries are searched alone: the distinct
+new spans of a batch advance together, character by character, and a worker keeps the ids
+of the spans it has met.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ from almanac.sources.tables import table_path
 SPACE = "▁"  # stands for a space inside pieces
 #: Spans whose ids one Python worker keeps (about 150 bytes each).
 KEPT_SPANS = 500_000
+#: Longer spans are searched one by one, in a window that moves along.
+SHORT_SPAN = 48
+#: Characters of short spans searched at once (about 250 bytes each).
+BLOCK_CHARS = 200_000
 #: Score of an unknown character below that of the worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -62,6 +67,13 @@ class PieceCodec(dict):
         self.unknown_score = min((s for s, _ in self.scores.values()), default=0.0) - UNKNOWN_PENALTY
         # A space mark follows another character in no piece, so each run of them begins a span.
         self.by_span = not any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
+        # The beginnings of pieces as a tree: node and next character lead to the next node.
+        nodes = {start: n for n, start in enumerate(sorted(self.starts), 1)}
+        edges = np.array([(nodes.get(s[:-1], 0) << 21 | ord(s[-1]), n) for s, n in nodes.items()] or [(-1, 0)], np.int64)
+        self.edges, self.edge_to = edges[edges[:, 0].argsort()].T.copy()
+        self.node_score, self.node_piece = np.full(len(nodes) + 1, -np.inf), np.zeros(len(nodes) + 1, np.int32)
+        for piece, (score, i) in self.scores.items():
+            self.node_score[nodes[piece]], self.node_piece[nodes[piece]] = score, i
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of the best segmentation of normalised ``text``, emitted as they become final.
@@ -110,18 +122,94 @@ class PieceCodec(dict):
             end = before
         return out[::-1]
 
+    def _search_short(self, spans: list[str]) -> None:
+        """Keeps the ids of short spans: the same search as ``search``, for all of them at once.
+
+        ``spans`` come longest first, so those still running at a position are the first ones.
+        """
+        text = np.frombuffer("".join(SPACE + s for s in spans).encode("utf-32-le"), np.uint32).astype(np.int64)
+        size = np.array([len(s) + 1 for s in spans])
+        begin = np.cumsum(size) - size
+        room, reach = np.repeat(begin + size, size), self.longest
+        # Pieces by the place after their last character and by length, longest first.
+        score = np.full((len(text) + 1, reach), -np.inf)
+        piece = np.full((len(text) + 1, reach), self.unknown, np.int32)
+        at, node = np.arange(len(text)), np.zeros(len(text), np.int64)
+        score[1:, -1] = self.unknown_score
+        for n in range(1, reach + 1):
+            key = node << 21 | text[at + n - 1]
+            edge = np.minimum(np.searchsorted(self.edges, key), len(self.edges) - 1)
+            known = self.edges[edge] == key
+            at, node = at[known], self.edge_to[edge[known]]
+            whole = self.node_score[node] > -np.inf
+            score[at[whole] + n, reach - n] = self.node_score[node[whole]]
+            piece[at[whole] + n, reach - n] = self.node_piece[node[whole]]
+            more = at + n < room[at]
+            at, node = at[more], node[more]
+
+        best = np.full((len(spans), reach + size[0]), -np.inf)  # column reach - 1 is the span's begin
+        best[:, reach - 1] = 0.0
+        chosen = np.zeros(len(text) + 1, np.int64)
+        for end in range(1, size[0] + 1):
+            running = int(np.searchsorted(-size, -end, side="right"))
+            sums = best[:running, end - 1 : end - 1 + reach] + score[begin[:running] + end]
+            first = sums.argmax(axis=1)
+            chosen[begin[:running] + end] = first
+            best[:running, end - 1 + reach] = sums[np.arange(running), first]
+
+        row, end, found = np.arange(len(spans)), begin + size, []
+        while len(row):
+            ids = piece[end, chosen[end]]
+            if self.byte_ids:  # for now, an unknown character stands as its negative code
+                ids = np.where(ids == self.unknown, -text[end - 1], ids).astype(np.int32)
+            found.append((row, ids))
+            end = end - (reach - chosen[end])
+            going = end > begin[row]
+            row, end = row[going], end[going]
+        rows, ids = (np.concatenate(x[::-1]) for x in zip(*found))
+        order = np.argsort(rows, kind="stable")
+        ids, rows = ids[order], rows[order]
+        stops = 4 * np.cumsum(np.bincount(rows, minlength=len(spans)))
+        flat, start = ids.tobytes(), 0
+        for span, stop in zip(spans, stops.tolist()):
+            self[span] = flat[start:stop]
+            start = stop
+        for n in np.unique(rows[ids < 0]).tolist():
+            out = array("i")
+            for i in array("i", self[spans[n]]):
+                out.extend([i] if i >= 0 else [self.byte_ids[b] for b in chr(-i).encode()])
+            self[spans[n]] = out.tobytes()
+
+    def learn(self, spans: set[str]) -> None:
+        """Searches the spans not met so far, all short ones together."""
+        if len(self) > KEPT_SPANS:
+            self.clear()
+        new = sorted((s for s in spans if s not in self and len(s) < SHORT_SPAN), key=len, reverse=True)
+        at = 0
+        while at < len(new):
+            stop = at + BLOCK_CHARS // (len(new[at]) + 1)
+            self._search_short(new[at:stop])
+            at = stop
+
     def __missing__(self, span: str) -> bytes:
         ids = array("i", self.search(SPACE + span)).tobytes()
-        if len(self) < KEPT_SPANS:
+        if len(span) < SHORT_SPAN:
             self[span] = ids
         return ids
 
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as native 32-bit integers; null and empty texts have none."""
+        texts = [self.normalize(t) if t else "" for t in texts]
+        split = [t[1:].split(SPACE) if self.by_span and t[:1] == SPACE and SPACE * 2 not in t else None for t in texts]
+        self.learn(set().union(*filter(None, split)))
+        return [
+            array("i", self.search(t)).tobytes() if spans is None else b"".join(map(self.__getitem__, spans))
+            for t, spans in zip(texts, split)
+        ]
+
     def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as native 32-bit integers; an empty text has none."""
-        text = self.normalize(text)
-        if not self.by_span or text[:1] != SPACE or SPACE * 2 in text:
-            return array("i", self.search(text)).tobytes()
-        return b"".join(map(self.__getitem__, text[1:].split(SPACE)))
+        """Ids of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: list[int]) -> str:
         """Text of ``ids``: byte pieces are joined to characters, the leading space mark is dropped."""
@@ -141,7 +229,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", key: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = codec(model_path)
         for batch in batches:
-            ids = [model.encode(t) if t else b"" for t in batch.column("body").to_pylist()]
+            ids = model.encode_all(batch.column("body").to_pylist())
             ends = np.cumsum([0, *map(len, ids)]) // 4
             flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)

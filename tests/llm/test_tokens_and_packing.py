@@ -62,6 +62,17 @@ def test_search_commits_long_spans_in_parts(tokenizers_dir):
     assert next(codec.search("▁" + span)) >= 0
 
 
+def test_spans_searched_together_match_the_single_search(tokenizers_dir):
+    codec = PieceCodec(os.path.join(tokenizers_dir, "piece_bpe_32k.model"))
+    rng = np.random.default_rng(3)
+    letters = np.array(list("aeinorst-9,éжñ日😀"))
+    spans = {"".join(rng.choice(letters, n)) for n in rng.integers(1, 60, 2000)}
+    (together,) = codec.encode_all([" ".join(sorted(spans))])
+    alone = [i for s in sorted(spans) for i in codec.search("▁" + s)]
+    assert np.frombuffer(together, np.int32).tolist() == alone
+    assert codec.encode_all([None, "", "a"])[:2] == [b"", b""]
+
+
 @pytest.mark.parametrize("cap", [Capacity(), Capacity(documents=3), Capacity(tokens=100, attention=4000)])
 def test_best_fit_keeps_every_constraint(cap):
     lengths = np.random.default_rng(1).integers(0, 60, 3000)
