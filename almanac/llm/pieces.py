@@ -19,7 +19,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -27,12 +29,14 @@ from sentencepiece import SentencePieceProcessor
 from almanac.sources.tables import table_path
 
 SPACE = "▁"  # stands for a space inside pieces
-#: Spans whose ids one Python worker keeps (about 150 bytes each).
+#: Spans whose ids one Python worker keeps (about 200 bytes each) before it starts anew.
 KEPT_SPANS = 500_000
+#: Bytes of text encoded together, unless one text is longer.
+BLOCK_TEXT = 2_000_000
 #: Longer spans are searched one by one, in a window that moves along.
 SHORT_SPAN = 48
 #: Characters of short spans searched at once (about 250 bytes each).
-BLOCK_CHARS = 200_000
+BLOCK_CHARS = 50_000
 #: Score of an unknown character below that of the worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -69,8 +73,7 @@ class PieceCodec(dict):
         self.by_span = not any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
         # The beginnings of pieces as a tree: node and next character lead to the next node.
         nodes = {start: n for n, start in enumerate(sorted(self.starts), 1)}
-        edges = np.array([(nodes.get(s[:-1], 0) << 21 | ord(s[-1]), n) for s, n in nodes.items()] or [(-1, 0)], np.int64)
-        self.edges, self.edge_to = edges[edges[:, 0].argsort()].T.copy()
+        self.edges = pd.Index([nodes.get(s[:-1], 0) << 21 | ord(s[-1]) for s in nodes], dtype="int64")
         self.node_score, self.node_piece = np.full(len(nodes) + 1, -np.inf), np.zeros(len(nodes) + 1, np.int32)
         for piece, (score, i) in self.scores.items():
             self.node_score[nodes[piece]], self.node_piece[nodes[piece]] = score, i
@@ -138,9 +141,9 @@ class PieceCodec(dict):
         score[1:, -1] = self.unknown_score
         for n in range(1, reach + 1):
             key = node << 21 | text[at + n - 1]
-            edge = np.minimum(np.searchsorted(self.edges, key), len(self.edges) - 1)
-            known = self.edges[edge] == key
-            at, node = at[known], self.edge_to[edge[known]]
+            node = self.edges.get_indexer(key) + 1
+            known = node > 0
+            at, node = at[known], node[known]
             whole = self.node_score[node] > -np.inf
             score[at[whole] + n, reach - n] = self.node_score[node[whole]]
             piece[at[whole] + n, reach - n] = self.node_piece[node[whole]]
@@ -223,30 +226,44 @@ def codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key`` and ``piece_ids`` of every row; null and empty texts have an empty list."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = codec(model_path)
-        for batch in batches:
-            ids = model.encode_all(batch.column("body").to_pylist())
+def _encoded(batches: Iterator[pa.RecordBatch], model_path: str) -> Iterator[pa.RecordBatch]:
+    """Key and piece ids of batches of keys and texts, in blocks of bounded size."""
+    model = codec(model_path)
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(size // BLOCK_TEXT)) + 1).tolist(), batch.num_rows]
+        for start, stop in zip(cuts, cuts[1:]):
+            part = batch.slice(start, stop - start)
+            ids = model.encode_all(part.column(1).to_pylist())
             ends = np.cumsum([0, *map(len, ids)]) // 4
-            flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
-            yield pa.RecordBatch.from_arrays([batch.column(key), lists], [key, "piece_ids"])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            yield pa.RecordBatch.from_arrays([part.column(0), lists], [part.schema.names[0], "piece_ids"])
+
 
+def _decoded(ids: pa.ListArray, model: PieceCodec) -> pa.Array:
+    """Texts of lists of piece ids."""
+    size = pc.list_value_length(ids).to_pylist()
+    flat, at, texts = ids.flatten().to_numpy(zero_copy_only=False), 0, []
+    for n in size:
+        texts.append(None if n is None else model.decode(flat[at : at + n].tolist()))
+        at += n or 0
+    return pa.array(texts, pa.string())
+
+
+def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``key`` and ``piece_ids`` of every row; null and empty texts have an empty list."""
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key), F.col(text).alias("body")).mapInArrow(run, f"`{key}` {kind}, piece_ids array<int>")
+    rows = docs.select(F.col(key), F.col(text).alias("body"))
+    return rows.mapInArrow(lambda batches: _encoded(batches, model_path), f"`{key}` {kind}, piece_ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, key: str = "doc_id") -> DataFrame:
     """``key`` and ``text`` of every row of ``piece_ids``; a null list gives a null text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = codec(model_path)
         for batch in batches:
-            texts = [None if ids is None else model.decode(ids) for ids in batch.column("piece_ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(texts, pa.string())], [key, "text"])
+            texts = _decoded(batch.column("piece_ids"), codec(model_path))
+            yield pa.RecordBatch.from_arrays([batch.column(key), texts], [key, "text"])
 
     kind = encoded.schema[key].dataType.simpleString()
     return encoded.select(key, "piece_ids").mapInArrow(run, f"`{key}` {kind}, text string")
@@ -257,13 +274,12 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(table_path(folder, "documents"))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
-    def add_decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = codec(path)
-        for batch in batches:
-            texts = pa.array([model.decode(ids) for ids in batch.column("piece_ids").to_pylist()], pa.string())
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _encoded(batches, path):
+            texts = _decoded(batch.column("piece_ids"), codec(path))
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "piece_ids", "decoded"])
 
-    both = encode_pieces(docs, path).mapInArrow(add_decoded, "doc_id long, piece_ids array<int>, decoded string")
+    both = docs.select("doc_id", "text").mapInArrow(both_ways, "doc_id long, piece_ids array<int>, decoded string")
     return both.select(
         "doc_id",
         "piece_ids",
