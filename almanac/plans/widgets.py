@@ -7,7 +7,9 @@ string a page prints.  ``data_dir`` is any folder holding ``<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.api import archive
@@ -30,9 +32,9 @@ BUCKET_LINK_COLUMNS = ["posts", "pos", "url", "text", "link"]
 WIDGET_COLUMNS = ["id", "post_type", "post_status", "post_date", "post_title"]
 
 
-def widget_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts of ``data_dir`` in archive form, narrowed to the columns widgets read."""
-    return load_posts(spark, data_dir).select(*WIDGET_COLUMNS)
+def widget_posts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """The posts of ``data_dir`` in archive form, narrowed to the columns widgets read and ``more``."""
+    return load_posts(spark, data_dir).select(*WIDGET_COLUMNS, *more)
 
 
 def widget_rows(spark: SparkSession, data_dir: str, kind: str, post_type: str = "post", **options) -> DataFrame:
@@ -40,9 +42,12 @@ def widget_rows(spark: SparkSession, data_dir: str, kind: str, post_type: str =
     return archive(widget_posts(spark, data_dir), post_type=post_type, kind=kind, **options)
 
 
-def widget_html(rows: DataFrame) -> DataFrame:
-    """The widget's whole list as one string, links (or menu options) joined in ``pos`` order."""
-    return render_list(rows, link_col="option" if "option" in rows.columns else "link")
+def widget_html(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The widget's whole list as one string, links (or menu options) joined in ``pos`` order.
+
+    ``by`` names the columns that tell several lists apart, such as ``author_id``.
+    """
+    return render_list(rows, by, link_col="option" if "option" in rows.columns else "link")
 
 
 def monthly_archive_links(spark: SparkSession, data_dir: str, post_type: str = "post", settings: Settings = DEFAULT) -> DataFrame:
@@ -106,6 +111,31 @@ def alpha_archive_links(
     return rows.select("id", "post_title", "pos", "url", "text", "link")
 
 
+def author_archive_links(spark: SparkSession, data_dir: str, post_type: str = "post", settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly widget of every author page: one author's records per month, linked to their own archive.
+
+    Records are counted before they meet the authors, so an author with very many
+    records is a few hundred rows in the join and in the numbering.
+    """
+    authors = read_table(spark, data_dir, "authors").select("author_id", "user_login").distinct()
+    records = published(widget_posts(spark, data_dir, "post_author"), post_type, settings)
+    counts = records.groupBy(
+        F.col("post_author").alias("author_id"),
+        F.year("post_date").cast("int").alias("year"),
+        F.month("post_date").cast("int").alias("month"),
+    ).agg(F.count(F.lit(1)).alias("posts"))
+    newest_first = Window.partitionBy("author_id").orderBy(F.desc_nulls_last("year"), F.desc_nulls_last("month"))
+    path = period_url("month", F.lit(post_type), settings=replace(settings, base_url=""))
+    rows = (
+        counts.join(authors, "author_id")
+        .withColumn("pos", F.row_number().over(newest_first))
+        .withColumn("url", F.concat(F.lit(f"{settings.base_url}/author/"), "user_login", path))
+        .withColumn("text", month_label("year", "month", settings))
+        .withColumn("link", link_markup("url", "text"))
+    )
+    return rows.select("author_id", "year", "month", *BUCKET_LINK_COLUMNS)
+
+
 def monthly_archive_dropdown(spark: SparkSession, data_dir: str, post_type: str = "post", settings: Settings = DEFAULT) -> DataFrame:
     """Monthly widget as a select menu: option elements carrying each month's count."""
     rows = widget_rows(spark, data_dir, "monthly", post_type, fmt="option", show_count=True, settings=settings)
@@ -295,6 +325,20 @@ SELECT year, month, posts,
 FROM b
 """
 
+AUTHOR_LINKS_SQL = f"""
+WITH p AS ({PARSED_POSTS}),
+b AS (
+  SELECT post_author AS author_id, CAST(year(d) AS INT) AS year, CAST(month(d) AS INT) AS month, count(*) AS posts
+  FROM p WHERE post_status = 'publish' AND post_type = 'post' GROUP BY ALL
+)
+SELECT author_id, year, month, posts,
+       CAST(row_number() OVER (PARTITION BY author_id ORDER BY year DESC NULLS LAST, month DESC NULLS LAST) AS INT) AS pos,
+       'https://example.com/author/' || user_login || '/' || lpad(CAST(year AS VARCHAR), 4, '0') || '/' || lpad(CAST(month AS VARCHAR), 2, '0') || '/' AS url,
+       strftime(make_date(year, month, 1), '%B') || ' ' || CAST(year AS VARCHAR) AS text,
+       '<li><a href="' || url || '">' || text || '</a></li>' AS link
+FROM b JOIN (SELECT DISTINCT author_id, user_login FROM authors) USING (author_id)
+"""
+
 YEARLY_LINKS_SQL = f"""
 WITH p AS ({PARSED_POSTS}),
 b AS (

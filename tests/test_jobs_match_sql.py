@@ -9,6 +9,7 @@ from compare_rows import assert_same
 
 CASES = [
     (widgets.monthly_archive_links, widgets.MONTHLY_LINKS_SQL),
+    (widgets.author_archive_links, widgets.AUTHOR_LINKS_SQL),
     (widgets.yearly_archive_links, widgets.YEARLY_LINKS_SQL),
     (widgets.daily_archive_links, widgets.DAILY_LINKS_SQL),
     (widgets.weekly_archive_links, widgets.WEEKLY_LINKS_SQL),

@@ -114,3 +114,33 @@ def test_archive_with_callbacks_applies_filter_join_and_title(spark, request, fo
         want = str(r.id) if p.post_title in (None, "", "0") else re.sub(r"<[^>]*>", "", p.post_title.upper())
         assert r.text == _escape(want) or r.text == want
         assert r.link.startswith("<option value=")
+
+
+WIDGETS = [
+    widgets.monthly_archive_links,
+    widgets.monthly_archive_links_plain,
+    widgets.yearly_archive_links,
+    widgets.daily_archive_links,
+    widgets.weekly_archive_links,
+    widgets.weekly_archive_links_collapsed,
+    widgets.postbypost_archive_links,
+    widgets.alpha_archive_links,
+    widgets.monthly_archive_dropdown,
+]
+
+
+@pytest.mark.parametrize("widget", WIDGETS, ids=lambda w: w.__name__)
+def test_whole_list_joins_the_links_in_order(spark, small, widget):
+    rows = widget(spark, small)
+    links = [r[-1] for r in sorted(rows.select("pos", "option" if "option" in rows.columns else "link").collect())]
+    (whole,) = widgets.widget_html(rows).collect()
+    assert whole.html == "".join(link for link in links if link is not None)
+
+
+def test_each_author_has_a_whole_list(spark, small):
+    rows = widgets.author_archive_links(spark, small)
+    lists = {r.author_id: r.html for r in widgets.widget_html(rows, ["author_id"]).collect()}
+    expected = {}
+    for r in sorted(rows.where("link IS NOT NULL").collect(), key=lambda r: (r.author_id, r.pos)):
+        expected[r.author_id] = expected.get(r.author_id, "") + r.link
+    assert lists == expected
