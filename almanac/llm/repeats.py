@@ -14,11 +14,14 @@ works on a prefix-free parse of it:
    that is at the edges of repeated passages.  Only there are the suffixes of one copy
    of each entry put in order by themselves, by the digest of their first ``LENGTH``
    bytes, and equal neighbours are repeated strings.
+
+The same is done for passages of a number of words, with words in place of bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,26 +29,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.rolling import ByteHashes, window_minima
+from almanac.llm.rolling import ByteHashes, WordHashes, window_minima
 from almanac.sources.storage import ScratchTables, job_root
 from almanac.sources.tables import table_path
 
 LENGTH = 400
-#: Bytes that a trigger's hash covers, and starts in the window whose smallest hash is the trigger.
-GRAM, WINDOW = 12, 200
+#: Bytes, or words, that a trigger's hash covers.  Half a string's length is the window whose smallest hash is the trigger.
+GRAM, WORD_GRAM = 12, 3
 #: Texts are hashed together in blocks of about this many bytes.
 BLOCK_BYTES = 2_000_000
 
 
-def phrases(texts: list[bytes], length: int = LENGTH, window: int = WINDOW) -> tuple[np.ndarray, ...]:
+#: White space of more than one byte in UTF-8.
+_WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+
+
+def word_bounds(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts as one row of bytes with a line break after each, and start and end of every word in it."""
+    plain = [t if t.isascii() else _WIDE_SPACE.sub(lambda m: b" " * len(m[0]), t) for t in texts]
+    data = np.frombuffer(b"\n".join([*plain, b""]), np.uint8)
+    inside = np.r_[False, data > 32, False]
+    return data, np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(~inside[1:] & inside[:-1])
+
+
+def _hashes(texts: list[bytes], words: bool) -> tuple[ByteHashes, np.ndarray]:
+    """Hashes over the bytes or words of all texts, and how many each text has."""
+    if not words:
+        return ByteHashes(np.frombuffer(b"".join(texts), np.uint8)), np.array([len(t) for t in texts], np.int64)
+    data, start, end = word_bounds(texts)
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), start, side="right")
+    return WordHashes(ByteHashes(data).of(start, end)), np.bincount(text, minlength=len(texts))
+
+
+def phrases(texts: list[bytes], length: int = LENGTH, words: bool = False) -> tuple[np.ndarray, ...]:
     """Phrases of each text: text number, first and last start, trigger digest, entry digest."""
-    ends = np.cumsum([len(t) for t in texts])
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    hashes, sizes = _hashes(texts, words)
+    ends, window = np.cumsum(sizes), length // 2
     empty = np.empty(0, np.int64)
-    if len(data) < length:
+    if not len(ends) or ends[-1] < length:
         return (empty,) * 5
-    hashes = ByteHashes(data)
-    trigger = window_minima(hashes.every(GRAM), window)[: len(data) - length + 1]
+    trigger = window_minima(hashes.every(WORD_GRAM if words else GRAM), window)[: ends[-1] - length + 1]
     starts = np.arange(len(trigger))
     text = np.searchsorted(ends, starts, side="right")
     whole = starts + length <= ends[text]  # strings never cross texts
@@ -57,7 +80,7 @@ def phrases(texts: list[bytes], length: int = LENGTH, window: int = WINDOW) -> t
     lo, hi, at = starts[first], starts[last], trigger[first]
     around = hashes.of(at, at + length - window + 1).view(np.int64)
     entry = hashes.of(lo, hi + length) + (at - lo).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    begin = (ends - [len(t) for t in texts])[text[first]]
+    begin = (ends - sizes)[text[first]]
     return text[first], lo - begin, hi - begin, around, entry.view(np.int64)
 
 
@@ -73,8 +96,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 size, at = 0, i + 1
 
 
-def repeated_spans(docs: DataFrame, work: str, length: int = LENGTH) -> DataFrame:
-    """``row_key`` and sorted ``spans`` (start, end in bytes) to remove, for rows of ``docs`` that have any.
+def repeated_spans(docs: DataFrame, work: str, length: int = LENGTH, words: bool = False) -> DataFrame:
+    """``row_key`` and sorted ``spans`` (start, end) to remove, for rows of ``docs`` that have any.
+
+    ``length`` and the spans count bytes, or words if ``words`` is set.
 
     ``docs`` has ``row_key`` and ``body`` (text, not null).  ``work`` is a shared folder for
     tables of phrases.
@@ -83,7 +108,7 @@ def repeated_spans(docs: DataFrame, work: str, length: int = LENGTH) -> DataFram
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _blocks(batches):
-            text, lo, hi, around, entry = phrases(texts, length)
+            text, lo, hi, around, entry = phrases(texts, length, words)
             keys = batch.column("row_key").take(pa.array(text))
             cols = [keys, pa.array(lo, pa.int32()), pa.array(hi, pa.int32()), pa.array(around), pa.array(entry)]
             yield pa.RecordBatch.from_arrays(cols, ["row_key", "lo", "hi", "trigger", "entry"])
@@ -111,7 +136,7 @@ def repeated_spans(docs: DataFrame, work: str, length: int = LENGTH) -> DataFram
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, body, found in zip(*(batch.column(c).to_pylist() for c in ("row_key", "body", "edges"))):
-                hashes = ByteHashes(np.frombuffer(body.encode(), np.uint8))
+                hashes, _ = _hashes([body.encode()], words)
                 starts = np.concatenate([np.arange(e["lo"], e["hi"] + 1) for e in found])
                 sizes = [e["hi"] - e["lo"] + 1 for e in found]
                 near = np.repeat([e["trigger"] for e in found], sizes)
@@ -151,33 +176,61 @@ def without_spans(text: str, spans: list[dict] | None) -> bytes:
     return b"".join([*kept, data[at:]])
 
 
-def _with_spans(docs: DataFrame, work: str, length: int) -> DataFrame:
+def in_bytes(text: str, spans: list[dict]) -> list[dict]:
+    """Spans of words as spans of bytes, each with the white space that follows it."""
+    data, start, _ = word_bounds([text.encode()])
+    start = [*start.tolist(), len(data) - 1]
+    return [{"start": start[s["start"]], "end": start[s["end"]]} for s in spans]
+
+
+def joined_spans(*lists: list[dict]) -> list[dict]:
+    """All spans in order, overlapping ones as one."""
+    out: list[dict] = []
+    for span in sorted((s for spans in lists for s in spans), key=lambda s: s["start"]):
+        if out and span["start"] <= out[-1]["end"]:
+            out[-1] = {"start": out[-1]["start"], "end": max(out[-1]["end"], span["end"])}
+        else:
+            out.append(span)
+    return out
+
+
+def _with_spans(docs: DataFrame, work: str, length: int, words: int | None = None) -> DataFrame:
     """``docs`` with ``row_key``, ``body`` and the ``spans`` to remove, null where there are none.
 
+    With ``words``, ``word_spans`` has the repeated passages of so many words.
+
     The key is a digest of id and text, so repeated ids and null ids do no harm.
     """
     keyed = docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "body": F.coalesce("text", F.lit(""))})
     spans = repeated_spans(keyed.select("row_key", "body"), work, length)
+    if words:
+        passages = repeated_spans(keyed.select("row_key", "body"), work, words, words=True)
+        spans = spans.join(passages.withColumnRenamed("spans", "word_spans"), "row_key", "full")
     return keyed.join(spans, "row_key", "left")
 
 
-def remove_repeats(docs: DataFrame, work: str, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, work: str, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``docs`` with repeated strings cut out of ``text``; other columns and all rows stay.
 
-    Null texts stay null, and texts shorter than ``length`` bytes are unchanged.  A
-    character of which only some bytes are repeated is dropped whole.
+    Strings of ``length`` bytes go and, with ``words``, also passages of so many words,
+    however short these are.  Null texts stay null.  A character of which only some bytes
+    are repeated is dropped whole.
     """
-    found = _with_spans(docs, work, length)
-    names = docs.columns
+    found = _with_spans(docs, work, length, words)
+    names, kinds = docs.columns, ["spans", "word_spans"] if words else ["spans"]
+
+    def clean(text: str | None, spans: list[dict] | None, passages: list[dict] | None = None) -> str | None:
+        if passages:
+            spans = joined_spans(spans or [], in_bytes(text, passages))
+        return without_spans(text, spans).decode("utf-8", "ignore") if spans else text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = (batch.column(c).to_pylist() for c in ("text", "spans"))
-            clean = [without_spans(t, s).decode("utf-8", "ignore") if s else t for t, s in zip(texts, spans)]
-            cols = [pa.array(clean, pa.string()) if c == "text" else batch.column(c) for c in names]
+            texts = [clean(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("text", *kinds)))]
+            cols = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays(cols, names)
 
-    return found.select(*names, "spans").mapInArrow(run, docs.schema)
+    return found.select(*names, *kinds).mapInArrow(run, docs.schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,9 +38,12 @@ class ByteHashes:
     """Hashes of any stretch of ``data`` (unsigned bytes), each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        powers = _up_to(len(data))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * powers[0, : len(data)], out=self.sums[1:])
+        self._sum(_BYTE_VALUES[data])
+
+    def _sum(self, values: np.ndarray) -> None:
+        powers = _up_to(len(values))
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers[0, : len(values)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of ``data[start:end]`` for arrays (or slices' ranges) of bounds."""
@@ -52,6 +55,13 @@ class ByteHashes:
         return mix((self.sums[width:] - self.sums[:n]) * _powers[1, :n])
 
 
+class WordHashes(ByteHashes):
+    """Hashes of any stretch of words, which are given by a 64-bit hash each."""
+
+    def __init__(self, words: np.ndarray):
+        self._sum(words)
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of ``values[i : i + width]`` for every full window, by doubling window sizes."""
     if len(values) < width:

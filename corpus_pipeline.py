@@ -18,6 +18,9 @@ from almanac.llm.toxicity import score_documents, train
 from almanac.sources.storage import job_root, write_version
 from almanac.sources.tables import table_path
 
+#: Words from which on a repeated passage is cut out, even if it is shorter than the strings that always go.
+PASSAGE_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity is below one half."""
@@ -33,8 +36,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the long strings that occur more than once."""
-    return remove_repeats(docs, job_root(spark, "pipeline-repeats", folder))
+    """Documents without the long strings and passages that occur more than once."""
+    return remove_repeats(docs, job_root(spark, "pipeline-repeats", folder), words=PASSAGE_WORDS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

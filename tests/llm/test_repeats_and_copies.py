@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from almanac.llm.near_copies import COMPONENTS, drop_near_copies, near_copy_classes, shingle_bags, signatures
 from almanac.llm.repeats import phrases, remove_repeats, repeated_spans
 
@@ -54,6 +55,18 @@ def test_repeated_rows_and_empty_tables(spark, documents, tmp_path):
     assert remove_repeats(documents(["x"]).limit(0), str(tmp_path)).count() == 0
 
 
+def test_repeated_passages_of_few_bytes(spark, documents, tmp_path):
+    short = [w for w in WORDS if len(w.encode()) < 7]
+    passage, almost = (RNG.choices(short, k=k) for k in (51, 50))
+    assert len(" ".join(passage).encode()) < 400
+    own = [[f"{k}x{i}" for i in range(60)] for k in range(7)]
+    texts = [*[" ".join([*a[:30], *passage, *a[30:]]) for a in own[:2]], "\u00a0\n".join([*own[2], *passage]), *[" ".join([*a, *almost]) for a in own[3:5]], " ".join(own[5]), None]
+    texts += [f"{'ß' * 250} {k}" for k in "ab"]  # long, but one word
+    docs = documents(texts)
+    rows = sorted(corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect())
+    assert [(r.text or "").split() for r in rows] == [*own[:3], *[[*a, *almost] for a in own[3:5]], own[5], [], ["a"], ["b"]]
+
+
 def test_phrases_depend_only_on_content():
     passage = prose(300).encode()
     one, other = (phrases([lead + passage]) for lead in (b"", b"other words come first "))
