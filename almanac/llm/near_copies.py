@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.rolling import ByteHashes, mix
@@ -137,8 +137,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.r_[0, np.cumsum(used * BANDS)]
             sketch = [row.tobytes() for row in (bits & np.uint64(255)).astype(np.uint8)]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands.ravel()))
-            cols = [batch.column("node"), batch.column("digest"), lists, pa.array(sketch, pa.binary())]
-            yield pa.RecordBatch.from_arrays(cols, ["node", "digest", "bands", "sketch"])
+            cols = [*(batch.column(c) for c in ("id", "node", "digest")), lists, pa.array(sketch, pa.binary())]
+            yield pa.RecordBatch.from_arrays(cols, ["id", "node", "digest", "bands", "sketch"])
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,30 +205,36 @@ def follow(roots: DataFrame, joins: DataFrame) -> DataFrame:
     return roots.join(joins, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
 
 
-def near_copy_classes(docs: DataFrame, work: str) -> DataFrame:
-    """``doc_id`` and ``class_id`` (the smallest id in its class) of every row of ``docs``.
+def _row_key() -> Column:
+    """A digest of id and text: never null, and equal only for rows that agree in both."""
+    return F.xxhash64("doc_id", "text")
 
-    Equal texts, null and empty ones included, are one class.  Null ids keep their row and
-    never name a class that has other ids.  ``work`` is a shared folder for tables.
+
+def _classes(docs: DataFrame, work: str) -> DataFrame:
+    """``node`` (row key) and ``first`` of every different row: id and row key of the one that stands for its class.
+
+    That is the row with the smallest id; a null id only stands for a class without others.
     """
     spark = docs.sparkSession
     tables = ScratchTables(spark, work)
     body = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("node"), F.unhex(F.md5(body)).alias("digest"), body.alias("body"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), _row_key().alias("node"), F.unhex(F.md5(body)).alias("digest"), body.alias("body"))
 
-    made = rows.select("node", "digest", "body").mapInArrow(_sketch, "node long, digest binary, bands array<long>, sketch binary")
+    made = rows.mapInArrow(_sketch, "id long, node long, digest binary, bands array<long>, sketch binary")
     made = tables.store(made)
     files = max(2 * spark.sparkContext.defaultParallelism, made.count() // FILE_DOCS)
     # One document stands for all with the same text.
-    chosen = tables.store(made.groupBy("digest").agg(F.min("node").alias("node")), files)
-    members = made.join(chosen.select("node"), "node", "left_semi")
+    first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "node")).alias("first")
+    chosen = tables.store(made.groupBy("digest").agg(F.min("node").alias("node"), first), files)
+    # Rows that agree in id and text have one key and count once.
+    members = made.select("node", "bands").join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"])
     buckets = members.select("node", F.explode("bands").alias("band"))
     # Keys are stored before they are joined, so that Spark can split very large buckets.
     shared = tables.store(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), files)
     buckets = tables.store(buckets.join(shared, "band", "left_semi"), files)
     met = buckets.select("node").distinct()
     sketches = tables.store(made.select("node", "sketch").join(met, "node", "left_semi").distinct(), files)
-    bags = tables.store(rows.select("node", "body").join(met, "node", "left_semi").coalesce(files).mapInArrow(_bags, "node long, bag binary"), files)
+    bags = tables.store(rows.select("node", "body").join(met, "node", "left_semi").dropDuplicates(["node"]).coalesce(files).mapInArrow(_bags, "node long, bag binary"), files)
 
     classes = tables.store(met.withColumn("root", F.col("node")), files)
     turn, found = 0, 1
@@ -236,9 +242,9 @@ def near_copy_classes(docs: DataFrame, work: str) -> DataFrame:
         # Buckets whose documents are all in one class have nothing left to compare.
         # In the first round every document is a class of its own.
         now = buckets.join(classes, "node").coalesce(files) if turn else buckets.withColumn("root", F.col("node"))
-        first = [F.col("node") if turn + k == 0 else F.xxhash64("node", F.lit(turn * LEADERS + k)) for k in range(LEADERS)]
+        ranks = [F.col("node") if turn + k == 0 else F.xxhash64("node", F.lit(turn * LEADERS + k)) for k in range(LEADERS)]
         leaders = now.groupBy("band").agg(
-            F.array(*[F.min(F.struct(rank.alias("rank"), F.col("node").alias("b"), F.col("root").alias("root_b"))) for rank in first]).alias("leaders"),
+            F.array(*[F.min(F.struct(rank.alias("rank"), F.col("node").alias("b"), F.col("root").alias("root_b"))) for rank in ranks]).alias("leaders"),
             (F.min("root") != F.max("root")).alias("open"),
         )
         leaders = tables.store(leaders.where("open").select("band", F.explode("leaders").alias("leader")).select("band", "leader.b", "leader.root_b"), files)
@@ -260,19 +266,34 @@ def near_copy_classes(docs: DataFrame, work: str) -> DataFrame:
             classes = tables.store(follow(classes, joined.select(F.col("node").alias("old"), F.col("root").alias("new"))), files)
         turn += 1
 
-    known = chosen.join(classes, "node", "left").select("digest", "node", F.coalesce("root", "node").alias("root"))
-    names = known.groupBy("root").agg(F.min("node").alias("class_id"))
+    known = chosen.join(classes, "node", "left").select("digest", "first", F.coalesce("root", "node").alias("root"))
+    names = known.groupBy("root").agg(F.min("first").alias("first"))
     # The text's digest is read from the signatures, so the result does not hash texts again.
-    ids = made.select("node", "digest").join(known.join(names, "root").select("digest", "class_id"), "digest")
-    classes = tables.store(ids.groupBy("node").agg(F.min("class_id").alias("class_id")), files)
+    found = made.select("node", "digest").join(known.select("digest", "root").join(names, "root").select("digest", "first"), "digest")
+    found = tables.store(found.groupBy("node").agg(F.min("first").alias("first")), files)
     tables.drop(keep=1)
-    return rows.select("doc_id", "node").join(classes, "node").select("doc_id", "class_id")
+    return found
+
+
+def near_copy_classes(docs: DataFrame, work: str) -> DataFrame:
+    """``doc_id`` and ``class_id`` (the smallest id in its class) of every row of ``docs``.
+
+    Equal texts, null and empty ones included, are one class.  Null ids keep their row and
+    never name a class that has other ids; a class without any is named by a row key.
+    ``work`` is a shared folder for tables.
+    """
+    classes = _classes(docs, work).select("node", F.coalesce("first.id", "first.node").alias("class_id"))
+    return docs.select("doc_id", _row_key().alias("node")).join(classes, "node").select("doc_id", "class_id")
 
 
 def drop_near_copies(docs: DataFrame, work: str) -> DataFrame:
-    """One document of each class of near copies: the one with the smallest id."""
-    classes = near_copy_classes(docs, work)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each class of near copies: the one with the smallest id.
+
+    Null ids take part; one of them is kept if its class has no other.  Of equal rows one is kept.
+    """
+    firsts = _classes(docs, work).where("node = first.node").select(F.col("node").alias("_row_key"))
+    kept = docs.withColumn("_row_key", _row_key()).join(firsts, "_row_key", "left_semi")
+    return kept.dropDuplicates(["_row_key"]).select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,6 +106,15 @@ def test_near_copy_classes_equal_brute_force(documents, tmp_path):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes_by_brute_force(texts)))
 
 
+def test_null_ids_and_repeated_rows_leave_one_of_each_class(spark, tmp_path):
+    shared, *alone = (prose(100) for _ in range(12))
+    rows = [(7, shared), (9, f"{shared} end"), (None, shared), *[(None, t) for t in alone[:8]], *[(3, alone[8])] * 3, (4, alone[9]), (4, alone[10])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in drop_near_copies(docs, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted({*rows} - {(9, f"{shared} end"), (None, shared)}, key=str)
+    assert {r.class_id for r in near_copy_classes(docs, str(tmp_path)).where("doc_id in (7, 9)").collect()} == {7}
+
+
 def test_signatures_estimate_weighted_overlap():
     a, b = "w1 w2 w3 w4 w5 " * 30, "w1 w2 w3 w4 w5 " * 20
     agree = []
