@@ -12,11 +12,15 @@ least 0.8, and near copies of near copies fall into one class.
 3. Signatures rule out most pairs; the bags themselves decide the rest.
 4. Verified links are contracted into classes.  Buckets that still hold several classes
    are compared again with other leaders until a round finds no new link.
+5. Links that leaders missed are found exactly.  With shingles put in one order, rare
+   ones first, two near copies share one of the first fifth of their bags.  Documents of
+   different classes that do are compared, each pair once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,8 @@ COMPONENTS = BANDS * BAND_ROWS
 LEAST_AGREEMENT = 0.62
 #: Documents of a bucket with which all others of it are compared in one round.
 LEADERS = 4
+#: Shingles that so many bags of a batch hold may be common; so many of the most common ones are put last.
+COMMON_BAGS, COMMON_SHINGLES = 8, 50_000
 PAIR = ["a", "b", "root_a", "root_b"]
 #: Documents whose signatures are made together.
 BLOCK_DOCS = 1000
@@ -161,6 +167,71 @@ def overlap(a: bytes, b: bytes) -> float:
     return shared / (len(x) + len(y) - shared) if len(x) + len(y) else 1.0
 
 
+def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that many bags of a batch hold, and how many do."""
+    for batch in batches:
+        each = [np.unique(np.frombuffer(b, np.uint32)) for b in batch.column("bag").to_pylist()]
+        shingle, n = np.unique(np.concatenate([np.empty(0, np.uint32), *each]), return_counts=True)
+        many = n >= COMMON_BAGS
+        yield pa.RecordBatch.from_arrays([pa.array(shingle[many].astype(np.int64)), pa.array(n[many].astype(np.int64))], ["shingle", "n"])
+
+
+def least_shared(size: int, share: float) -> int:
+    """The smallest whole number that is at least ``share`` of ``size``, whatever the rounding of ``share``."""
+    return math.ceil(size * share - 1e-6)
+
+
+def _rarest(common: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Makes the first shingles of each bag, one of which every near copy shares.
+
+    Any fixed order gives all near copies; with the ``common`` shingles last, few others
+    meet.  Of two near copies, the smaller bag shares one that is also ``early``.
+    """
+    keys = np.array(sorted(common), np.uint32)
+    counts = np.array([common[k] for k in keys.tolist()] + [0], np.int64)
+    keys = np.append(keys, np.uint32(0))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, BLOCK_DOCS):
+                batch = whole.slice(at, BLOCK_DOCS)
+                found, sizes, early = [np.empty(0, np.uint64)], [], []
+                for raw in batch.column("bag").to_pylist():
+                    bag = np.frombuffer(raw, np.uint32)
+                    again = (np.arange(len(bag)) - np.searchsorted(bag, bag)).astype(np.uint64)
+                    element = mix(bag + (again << np.uint64(32)))
+                    place = np.searchsorted(keys[:-1], bag)
+                    order = np.lexsort((element, np.where(keys[place] == bag, counts[place], 0)))
+                    found.append(element[order[: len(bag) - least_shared(len(bag), OVERLAP) + 1]])
+                    sizes.append(len(bag))
+                    early.append(np.arange(len(found[-1])) <= len(bag) - least_shared(len(bag), 2 * OVERLAP / (1 + OVERLAP)))
+                each = [len(f) for f in found[1:]]
+                cols = [
+                    batch.column("node").take(pa.array(np.repeat(np.arange(len(each)), each))),
+                    pa.array(np.concatenate(found).view(np.int64)),
+                    pa.array(np.repeat(np.array(sizes, np.int32), each)),
+                    pa.array(np.concatenate([np.empty(0, bool), *early])),
+                ]
+                yield pa.RecordBatch.from_arrays(cols, ["node", "element", "size", "early"])
+
+    return run
+
+
+def _missed_pairs(bags: DataFrame, classes: DataFrame, tables: ScratchTables, files: int) -> DataFrame:
+    """All pairs (``PAIR``) of different classes whose bags can overlap by ``OVERLAP``."""
+    counts = bags.select("bag").mapInArrow(_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    common = {r.shingle: r.n for r in counts.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect()}
+    first = tables.store(bags.mapInArrow(_rarest(common), "node long, element long, size int, early boolean").join(classes, "node"), files)
+    # Shingles whose documents are all in one class have nothing left to compare.
+    ends = first.groupBy("element").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("early").alias("early"))
+    open_ = tables.store(ends.where("early and low <> high").select("element"), files)
+    first = tables.store(first.join(open_, "element", "left_semi"), files)
+    small, large = first.where("early").alias("x"), first.alias("y")
+    fits = F.expr(f"x.root <> y.root and (x.size < y.size or (x.size = y.size and x.node < y.node)) and x.size >= {OVERLAP} * y.size - 1e-6")
+    pairs = small.join(large, (F.col("x.element") == F.col("y.element")) & fits)
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")).distinct()
+
+
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose signatures agree well enough to be verified."""
     for batch in batches:
@@ -234,8 +305,20 @@ def _classes(docs: DataFrame, work: str) -> DataFrame:
     buckets = tables.store(buckets.join(shared, "band", "left_semi"), files)
     met = buckets.select("node").distinct()
     sketches = tables.store(made.select("node", "sketch").join(met, "node", "left_semi").distinct(), files)
-    bags = tables.store(rows.select("node", "body").join(met, "node", "left_semi").dropDuplicates(["node"]).coalesce(files).mapInArrow(_bags, "node long, bag binary"), files)
+    bags = tables.store(rows.select("node", "body").join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"]).coalesce(files).mapInArrow(_bags, "node long, bag binary"), files)
+
+    other = {"sketch": sketches, "bag": bags}
+
+    def beside(pairs: DataFrame, c: str) -> DataFrame:
+        left = other[c].select(F.col("node").alias("a"), c)
+        right = other[c].select(F.col("node").alias("b"), F.col(c).alias(f"{c}_b"))
+        return pairs.join(left, "a").coalesce(files).join(right, "b").coalesce(files)
+
+    def joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+        both = connect(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), tables, files)
+        return tables.store(follow(classes, both.select(F.col("node").alias("old"), F.col("root").alias("new"))), files)
 
+    columns = ", ".join(f"{c} long" for c in PAIR)
     classes = tables.store(met.withColumn("root", F.col("node")), files)
     turn, found = 0, 1
     while found:
@@ -250,23 +333,18 @@ def _classes(docs: DataFrame, work: str) -> DataFrame:
         leaders = tables.store(leaders.where("open").select("band", F.explode("leaders").alias("leader")).select("band", "leader.b", "leader.root_b"), files)
         pairs = now.join(leaders, "band").where("root <> root_b").coalesce(files)
         pairs = pairs.select(F.col("node").alias("a"), "b", F.col("root").alias("root_a"), "root_b").distinct().coalesce(files)
-        other = {"sketch": sketches, "bag": bags}
-
-        def beside(pairs: DataFrame, c: str) -> DataFrame:
-            left = other[c].select(F.col("node").alias("a"), c)
-            right = other[c].select(F.col("node").alias("b"), F.col(c).alias(f"{c}_b"))
-            return pairs.join(left, "a").coalesce(files).join(right, "b").coalesce(files)
-
-        columns = ", ".join(f"{c} long" for c in PAIR)
         close = tables.store(beside(pairs, "sketch").mapInArrow(_agreeing, columns), files)
         fresh = tables.store(beside(close, "bag").mapInArrow(_verified, columns), files)
         found = fresh.count()
         if found:
-            joined = connect(fresh.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), tables, files)
-            classes = tables.store(follow(classes, joined.select(F.col("node").alias("old"), F.col("root").alias("new"))), files)
+            classes = joined(classes, fresh)
         turn += 1
 
-    known = chosen.join(classes, "node", "left").select("digest", "first", F.coalesce("root", "node").alias("root"))
+    classes = tables.store(chosen.select("node").join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root")), files)
+    missed = tables.store(_missed_pairs(bags, classes, tables, files))
+    classes = joined(classes, tables.store(beside(missed, "bag").mapInArrow(_verified, columns), files))
+
+    known = chosen.join(classes, "node").select("digest", "first", "root")
     names = known.groupBy("root").agg(F.min("first").alias("first"))
     # The text's digest is read from the signatures, so the result does not hash texts again.
     found = made.select("node", "digest").join(known.select("digest", "root").join(names, "root").select("digest", "first"), "digest")

@@ -106,6 +106,20 @@ def test_near_copy_classes_equal_brute_force(documents, tmp_path):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes_by_brute_force(texts)))
 
 
+def test_large_family_of_copies_that_overlap_just_enough(documents, tmp_path):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for k in range(240):
+        words = list(base)
+        for place in rng.sample(range(300), 4 + k % 2):
+            words[place] = f"x{k}"
+        texts.append(" ".join(words))
+    want = classes_by_brute_force(texts)
+    assert 2 < len(set(want)) < 200
+    assert [r.class_id for r in sorted(near_copy_classes(documents(texts), str(tmp_path)).collect())] == want
+
+
 def test_null_ids_and_repeated_rows_leave_one_of_each_class(spark, tmp_path):
     shared, *alone = (prose(100) for _ in range(12))
     rows = [(7, shared), (9, f"{shared} end"), (None, shared), *[(None, t) for t in alone[:8]], *[(3, alone[8])] * 3, (4, alone[9]), (4, alone[10])]
