@@ -38,6 +38,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 SILENT = frozenset("script style head title noscript template svg math iframe object canvas audio video select textarea button datalist".split())
+#: Elements that can stand in a head; any other, or text, ends it where its closing tag is left out.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An opening tag closes an open element of these.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -95,7 +97,13 @@ class _Reader(HTMLParser):
             leaf.text, leaf.links = text, min(self.link_chars, len(text))
         self.parts, self.link_chars = [], 0
 
+    def end_head(self, tag: str) -> None:
+        """Ends a head in which ``tag`` cannot stand."""
+        if self.silent == ["head"] and tag not in HEAD_PARTS:
+            self.silent.clear()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_head(tag)
         if self.silent or tag in SILENT:
             if tag not in VOID:
                 self.silent.append(tag)
@@ -114,6 +122,7 @@ class _Reader(HTMLParser):
         self.at = Block(tag, self.at, name_groups(words) if words else frozenset())
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_head(tag)
         if tag in VOID:
             self.handle_starttag(tag, attrs)
         elif tag not in SILENT and not self.silent and tag not in INLINE:
@@ -138,6 +147,8 @@ class _Reader(HTMLParser):
             self.at = block.parent
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head("#text")
         if not self.silent:
             self.parts.append(data)
             self.link_chars += len(data) if self.link else 0

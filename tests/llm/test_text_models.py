@@ -10,7 +10,7 @@ import pytest
 from almanac.llm.boosting import fit_trees
 from almanac.llm.fingerprints import add_fingerprints, add_likeness, equal_pairs, rarity_ranks
 from almanac.llm.neighbours import nearest, visit
-from almanac.llm.page_text import extract_text
+from almanac.llm.page_text import extract_text, in_order, read_page
 from almanac.llm.personal_data import find_spans, redact, redact_documents
 from almanac.llm.toxicity import score_documents, train
 
@@ -99,6 +99,12 @@ def test_main_text_without_the_rest_of_the_page(spark):
     assert texts[61] == texts[62] == ""
 
 
+@pytest.mark.parametrize("start", ["<body>", "<body><p>", "<div>", "<p/>", "", "</head><body>", "<head><p>"])
+def test_a_head_ends_without_its_tag(start):
+    page = f"<html><head><meta charset=utf-8><title>x</title><noscript><p>off</p></noscript>\n<style>a</style>{start}Text <b>of</b> it"
+    assert [b.text for b in in_order(read_page(page)) if b.text] == ["Text of it"]
+
+
 def test_fingerprints_tell_edited_from_other_texts(documents):
     def text(n: int) -> str:
         return " ".join("".join(RNG.choices("abcdefghij", k=6)) for _ in range(n))
