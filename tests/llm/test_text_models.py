@@ -21,7 +21,7 @@ def spans(text: str | None) -> list[tuple[str, str]]:
     return [(s.kind, text[s.start : s.end]) for s in find_spans(text)]
 
 
-# Invented addresses and numbers; the card numbers are public test numbers.
+# Invented addresses and numbers; the card and bank account numbers are public examples.
 @pytest.mark.parametrize(
     "text, found",
     [
@@ -34,6 +34,9 @@ def spans(text: str | None) -> list[tuple[str, str]]:
         ("+1 (555) 010-9999 or +12 34", [("phone", "+1 (555) 010-9999")]),
         ("IBAN GB82 WEST 1234 5698 7654 32", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("IBAN GB83 WEST 1234 5698 7654 32", []),
+        ("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", [("iban", "DE89 3704 0044 0532 0130 00")]),
+        ("DE89 3704 0044 0532 0130 00 12345", [("iban", "DE89 3704 0044 0532 0130 00")]),
+        ("REF12 DE88 3704 DE89370400440532013000 NO93 8601 1117 947 EUR", [("iban", "DE89370400440532013000"), ("iban", "NO93 8601 1117 947")]),
         ("call 555-010-9999", [("local_phone", "555-010-9999")]),
         ("part 555-010-9999", []),
     ],
