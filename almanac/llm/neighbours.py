@@ -97,7 +97,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, work: str, k: int = 10, vect
 
     A query is never its own neighbour; of equal distances the smaller id comes first.
     Vectors that are null, zero, of another length than most or hold null or non-finite
-    components take no part, as neither query nor neighbour.  Equal vectors are one index
+    components take no part, as neither query nor neighbour.  A repeated query row counts once.  Equal vectors are one index
     entry with their ``k + 1`` smallest ids, which is all a result can need of them.
     """
     spark = vectors.sparkSession
@@ -113,7 +113,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, work: str, k: int = 10, vect
     if common is None:
         return spark.createDataFrame([], result)
     width = common.n
-    usable, asked = usable.where(F.size("v") == width), clean(queries).where(F.size("v") == width)
+    usable, asked = usable.where(F.size("v") == width), clean(queries).where(F.size("v") == width).distinct()
 
     sample = np.array([r.v for r in usable.select("v").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).collect()])
     half = width // 2

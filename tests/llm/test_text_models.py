@@ -150,4 +150,6 @@ def test_nearest_vectors_of_clusters(spark, tmp_path):
         hits.append(len(set(true) & set(found[q])) / 10)
     assert set(found) == {i for i in ids.tolist() if i % 100 == 0} and np.mean(hits) >= 0.9
     assert found[2000] == list(range(2001, 2011))
+    twice = nearest(table, queries.where("vec_id = 2000").unionAll(queries.where("vec_id = 2000")), str(tmp_path))
+    assert [r.vec_id for r in twice.orderBy("rank").collect()] == found[2000]
     assert nearest(table.limit(0), queries, str(tmp_path)).count() == 0
