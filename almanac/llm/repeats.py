@@ -11,9 +11,9 @@ works on a prefix-free parse of it:
    the parse, up to ``LENGTH`` bytes from its last start.  If such an entry occurs twice,
    every string that starts in it is repeated, and no single position is looked at.
 3. Entries that occur once can only share strings with entries around an equal trigger,
-   that is at the edges of repeated passages.  Only there are the suffixes of one copy
-   of each entry put in order by themselves, by the digest of their first ``LENGTH``
-   bytes, and equal neighbours are repeated strings.
+   that is at the edges of repeated passages.  Only there are the strings at every start
+   of one copy of each entry grouped by the digest of their ``LENGTH`` bytes; those that
+   meet are repeated.
 
 The same is done for passages of a number of words, with words in place of bytes.
 """
