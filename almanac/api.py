@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions.markup import TitleHook
@@ -46,6 +46,7 @@ def archive(
     title: TitleHook | None = None,
     collapse_weeks: bool = False,
     pretty: bool | None = None,
+    permalink: Column | str | None = None,
     settings: Settings = DEFAULT,
 ) -> DataFrame:
     """Archive rows of one kind with ``pos``, ``url``, ``text`` and ``link``.
@@ -59,7 +60,8 @@ def archive(
     records, cut to ``limit`` and then stripped of undated ones; ``order`` does not
     apply to them.  ``join(posts)`` runs before filtering; ``where(default, options)``
     may replace the filter; ``title(title, id)`` rewrites listing titles before tags
-    are stripped.  ``collapse_weeks`` drops a weekly row repeating the previous
+    are stripped.  ``permalink`` is a column with the address of each listed record,
+    which otherwise is made from its id.  ``collapse_weeks`` drops a weekly row repeating the previous
     row's week number, as the classic weekly widget does.
     """
     k = normalize_kind(kind)
@@ -80,4 +82,4 @@ def archive(
         return linked.select(*cols)
 
     listed = dated_listing(records, k, limit, by=by)
-    return with_record_links(listed, type_col, fmt, before, after, title, pretty, settings)
+    return with_record_links(listed, type_col, fmt, before, after, title, pretty, settings, permalink)

@@ -48,6 +48,22 @@ def week_number(ts: Column | str, settings: Settings = DEFAULT) -> Column:
     return (F.floor((F.dayofyear(d) - 1 + off) / 7) + full_first).cast("int")
 
 
+def week_bounds(year: Column | str, week: Column | str, settings: Settings = DEFAULT) -> tuple[Column, Column]:
+    """First day of an archive week inside its year, and the day after its last.
+
+    The reverse of ``week_number``; both are NULL if the year has no day in that week.
+    """
+    jan1 = F.try_make_timestamp_ntz(years=_col(year), months=F.lit(1), days=F.lit(1), hours=F.lit(0), mins=F.lit(0), secs=F.lit(0)).cast("date")
+    next_year = F.add_months(jan1, 12)
+    off = F.pmod(F.dayofweek(jan1) - 1 - F.lit(settings.start_of_week), F.lit(7))
+    full_first = F.when(F.lit(7) - off >= F.lit(settings.first_week_min_days), 1).otherwise(0)
+    # Days since 1 January at which the week begins; the first one is cut off by New Year.
+    begin = ((_col(week) - full_first) * 7 - off).cast("int")
+    start, end = F.greatest(jan1, F.date_add(jan1, begin)), F.least(next_year, F.date_add(jan1, begin + 7))
+    real = start < end
+    return F.when(real, start), F.when(real, end)
+
+
 def week_start(ts: Column | str, settings: Settings = DEFAULT) -> Column:
     """First day of the week holding the date, crossing New Year when it must."""
     d = _col(ts).cast("date")

@@ -123,9 +123,17 @@ def record_url(
     post_type: Column | str,
     pretty: bool | None = None,
     settings: Settings = DEFAULT,
+    permalink: Column | str | None = None,
 ) -> Column:
-    """Link URL of one record, with the type suffix appended as archive links do."""
+    """Link URL of one record, with the type suffix appended as archive links do.
+
+    ``permalink`` is the record's own address where the site has one; records whose
+    permalink is NULL are addressed by id.
+    """
     pretty = settings.pretty_links if pretty is None else pretty
+    if permalink is not None:
+        own = F.concat(_col(permalink), type_suffix(post_type, pretty, settings))
+        return F.coalesce(own, record_url(record_id, post_type, pretty, settings))
     i = _col(record_id).cast("string")
     base = F.lit(settings.base_url)
     if pretty:

@@ -38,6 +38,19 @@ def normalize_path(url: Column | str) -> Column:
     return F.regexp_replace(u, OUTER_SLASHES, "")
 
 
+def query_text(url: Column | str) -> Column:
+    """The query of a URL that has no path, with ``&amp;`` read as ``&``; NULL for other URLs."""
+    u = F.regexp_replace(F.regexp_replace(_col(url), ORIGIN, ""), "(?s)#.*", "")
+    return F.when(u.rlike(r"^/?\?"), F.replace(F.regexp_replace(u, r"^/?\?", ""), F.lit("&amp;"), F.lit("&")))
+
+
+def query_value(query: Column, name: str) -> Column:
+    """The undecoded value of ``name`` in a query, the last one if it is repeated; NULL if it is missing."""
+    pattern = f"(?s).*&{name}=([^&]*)"
+    q = F.concat(F.lit("&"), query)
+    return F.when(q.rlike(f"&{name}="), F.regexp_extract(q, pattern, 1))
+
+
 def archive_parts(path: Column | str) -> dict[str, Column]:
     """Raw pieces of a dated archive path; all NULL when the path has another shape.
 

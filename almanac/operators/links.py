@@ -72,9 +72,10 @@ def with_record_links(
     title_hook: TitleHook | None = None,
     pretty: bool | None = None,
     settings: Settings = DEFAULT,
+    permalink: Column | str | None = None,
 ) -> DataFrame:
-    """Add ``url``, ``text`` and ``link`` to listed records."""
-    out = records.withColumn("url", record_url("id", post_type, pretty, settings)).withColumn(
+    """Add ``url``, ``text`` and ``link`` to listed records; ``permalink`` as in ``record_url``."""
+    out = records.withColumn("url", record_url("id", post_type, pretty, settings, permalink)).withColumn(
         "text", display_text("post_title", "id", title_hook)
     )
     return out.withColumn("link", link_markup("url", "text", fmt, before, after))

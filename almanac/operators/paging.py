@@ -20,6 +20,9 @@ from almanac.settings import DEFAULT, Settings
 
 GRAINS = ("year", "month", "day")
 
+# Columns that name a dated archive.
+ARCHIVE = ["post_type", "grain", "period_start"]
+
 # Pages per row in the first step of the page explosion in ``page_rows``.
 PAGE_CHUNK = 4096
 
@@ -32,28 +35,37 @@ def dated_periods(records: DataFrame, grains=GRAINS) -> DataFrame:
     return exploded.withColumn("period_start", period_start(F.col("grain"), F.col("post_date")))
 
 
+def number_pages(
+    records: DataFrame,
+    settings: Settings = DEFAULT,
+    grains=GRAINS,
+    only: DataFrame | None = None,
+    by: tuple[str, ...] = (),
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Rank and page of every dated record in its type's period of each grain.
+
+    Output: ``id``, ``grain``, ``post_type``, ``period_start``, ``post_date``, the columns
+    ``by`` and ``keep``, ``rank`` and ``page``; ranks run newest first, ties by id descending.
+    ``by`` names columns that split each period into archives of their own, such as a term.
+    ``only``, a table of archive keys (``ARCHIVE`` and ``by``), restricts the work to those
+    archives; the restriction comes before ranking, so others are never sorted.
+    """
+    keys = [*ARCHIVE, *by]
+    periods = dated_periods(records.select("id", "post_type", "post_date", *by, *keep), grains)
+    if only is not None:
+        periods = periods.join(only.select(*keys), keys, "left_semi")
+    ranked = with_positions(periods, by_date_order(), by=keys, name="rank")
+    page = (F.floor((F.col("rank") - 1) / settings.page_size) + 1).cast("int").alias("page")
+    return ranked.select("id", "grain", "post_type", "period_start", "post_date", *by, *keep, "rank", page)
+
+
 def paginate(posts: DataFrame, settings: Settings = DEFAULT, grains=GRAINS, only: DataFrame | None = None) -> DataFrame:
     """Rank and page of every dated published record in its type's period of each grain.
 
-    Output: ``id``, ``grain``, ``post_type``, ``period_start``, ``post_date``, ``rank``
-    and ``page``; ranks run newest first, ties by id descending.  ``only``, a table
-    of (post_type, grain, period_start) keys, restricts the work to those periods;
-    the restriction comes before ranking, so other periods are never sorted.
+    See ``number_pages``; ``only`` holds (post_type, grain, period_start) keys.
     """
-    records = published(posts, None, settings).select("id", "post_type", "post_date")
-    periods = dated_periods(records, grains)
-    if only is not None:
-        periods = periods.join(only.select("post_type", "grain", "period_start"), ["post_type", "grain", "period_start"], "left_semi")
-    ranked = with_positions(periods, by_date_order(), by=["post_type", "grain", "period_start"], name="rank")
-    return ranked.select(
-        "id",
-        "grain",
-        "post_type",
-        "period_start",
-        "post_date",
-        "rank",
-        (F.floor((F.col("rank") - 1) / settings.page_size) + 1).cast("int").alias("page"),
-    )
+    return number_pages(published(posts, None, settings), settings, grains, only)
 
 
 def page_of_period(
@@ -141,15 +153,15 @@ def routed_archive_requests(routed: DataFrame) -> DataFrame:
     )
 
 
-def resolve(routed: DataFrame, pages: DataFrame) -> DataFrame:
-    """Records shown by each routed request: an equi-join on (type, grain, period, page).
+def resolve(routed: DataFrame, pages: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Records shown by each routed request: an equi-join on (type, grain, period, page) and ``by``.
 
-    ``pages`` is the output of ``paginate``.  Each request meets at most one page,
+    ``pages`` is the output of ``paginate`` (or of ``number_pages`` with the same ``by``).  Each request meets at most one page,
     so the join yields at most ``page_size`` rows per request.  A hot archive URL
     makes a skewed key on the request side; adaptive skew-join splitting handles it.
     """
     req = routed_archive_requests(routed)
-    keys = ["post_type", "grain", "period_start", "page"]
+    keys = [*ARCHIVE, *by, "page"]
     return req.join(pages.select(*keys, "id", "rank"), keys, "inner")
 
 

@@ -19,15 +19,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almanac.functions.dates import week_bounds
 from almanac.functions.routes import (
     archive_parts,
     normalize_path,
     page_number,
     period_end_of,
     period_start_of,
+    query_text,
+    query_value,
     rule_of,
     whole_match,
 )
+from almanac.settings import DEFAULT, Settings
 
 ROUTE_COLUMNS = ["rule", "grain", "m", "post_type", "page", "period_start", "period_end"]
 
@@ -82,6 +86,37 @@ def route(df: DataFrame, types: DataFrame, url_col: str = "url") -> DataFrame:
     )
 
 
+def route_queries(df: DataFrame, types: DataFrame, url_col: str = "url", settings: Settings = DEFAULT) -> DataFrame:
+    """Rows of ``df`` whose URL asks for an archive in query form, such as ``/?m=2014&w=23``.
+
+    ``m`` names a year, month or day, ``w`` a week of the year ``m``, ``post_type`` a
+    registered type (the default type if missing) and ``paged`` a page (1 if missing, empty
+    or zero).  Rows that ask for anything else, or for a period that does not exist, are left
+    out.  Output: the columns of ``df``, ``grain``, ``post_type``, ``page``, ``period_start``
+    and ``period_end``.
+    """
+    base = [F.col(c) for c in df.columns]
+    asked = df.select(*base, query_text(F.col(url_col)).alias("__query")).where(F.col("__query").isNotNull())
+    q = F.col("__query")
+    pieces = F.struct(*[query_value(q, name).alias(f"__{name}") for name in ("m", "w", "paged", "post_type")])
+    # A one-row generator keeps later filters from repeating the expressions below it.
+    staged = asked.select(*base, F.inline(F.array(pieces)))
+    m, w, paged = F.col("__m"), F.col("__w"), F.col("__paged")
+    valid = m.rlike(r"^([0-9]{4}|[0-9]{6}|[0-9]{8})\z") & F.coalesce(paged.rlike(r"^[0-9]{0,9}\z"), F.lit(True))
+    valid = valid & (w.isNull() | ((F.length(m) == 4) & w.rlike(r"^[0-9]{1,2}\z")))
+    grain = F.when(w.isNotNull(), "week").when(F.length(m) == 4, "year").when(F.length(m) == 6, "month").otherwise("day")
+    year, month, day = F.substring(m, 1, 4), F.substring(m, 5, 2), F.substring(m, 7, 2)
+    week_first, week_end = week_bounds(year.try_cast("int"), w.try_cast("int"), settings)
+    start = F.when(F.col("grain") == "week", week_first).otherwise(period_start_of(F.col("grain"), year, month, day))
+    named = staged.where(valid).select(*base, m, w, page_number(paged).alias("page"), F.coalesce("__post_type", F.lit(settings.default_type)).alias("__type"), grain.alias("grain"))
+    dated = named.select(*base, "page", "__type", "grain", m, w, start.alias("period_start"))
+    end = F.when(F.col("grain") == "week", week_end).otherwise(period_end_of(F.col("grain"), F.col("period_start")))
+    found = dated.where(F.col("period_start").isNotNull()).withColumn("period_end", end)
+    catalogue = types.select(F.col("post_type")).where(F.col("post_type").isNotNull()).distinct()
+    joined = found.join(catalogue, found["__type"] == catalogue["post_type"])
+    return joined.select(*base, "grain", "post_type", "page", "period_start", "period_end")
+
+
 def host_rules(rules: DataFrame) -> list[tuple[str, str]]:
     """(name, pattern) of the host rules in ascending ``rule_order``."""
     rows = rules.select("rule_order", "name", "pattern").orderBy("rule_order").collect()

@@ -85,6 +85,20 @@ def apply_images(posts: DataFrame, images: DataFrame) -> DataFrame:
     return unchanged.unionByName(joined.select(*cols))
 
 
+def before_changes(posts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Posts (``id`` and the image columns) as they were before ``changes``.
+
+    ``posts`` holds raw rows after the changes.  Each changed id takes the old image of its
+    earliest change (least ``changed_at``, then ``change_id``), or is absent if that change
+    has none.  Repeated rows and any order of arrival give the same result.
+    """
+    when = F.struct("changed_at", "change_id", (F.col("image") == "new").alias("is_new"))
+    first = changes.groupBy("id").agg(F.min_by(F.struct("image", *IMAGE_COLUMNS), when).alias("__first"))
+    old = first.where(F.col("__first.image") == "old").select("id", *[F.col(f"__first.{c}").alias(c) for c in IMAGE_COLUMNS])
+    untouched = posts.select("id", *IMAGE_COLUMNS).join(changes.select("id"), "id", "left_anti")
+    return untouched.unionByName(old)
+
+
 def latest_post_images(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Latest image of every changed record, merged into a new version of the posts table.
 

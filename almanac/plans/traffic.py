@@ -28,7 +28,7 @@ from almanac.operators.paging import (
     with_page_totals,
 )
 from almanac.operators.positions import small_positions
-from almanac.operators.routing import ROUTE_COLUMNS, route, route_with_rules
+from almanac.operators.routing import ROUTE_COLUMNS, route, route_queries, route_with_rules
 from almanac.plans.sql import PARSED_POSTS
 from almanac.settings import DEFAULT, Settings
 from almanac.sources.posts import load_posts
@@ -88,6 +88,13 @@ def route_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed_log(spark, data_dir, dedupe=False).select("request_id", *ROUTE_COLUMNS)
 
 
+def route_query_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Requests for archives in query form, the only form weekly links have, with type, period and page."""
+    requests = dedupe_requests(read_table(spark, data_dir, "requests"), ["url"])
+    found = route_queries(requests, type_names(spark, data_dir), settings=settings)
+    return found.select("request_id", "grain", "post_type", "page", "period_start", "period_end")
+
+
 def route_request_log(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The routed log, one row per request, written by request day and read back."""
     routed = routed_log(spark, data_dir, columns=["requested_at"]).select(
@@ -223,6 +230,12 @@ def _pretty_period_url(settings: Settings) -> F.Column:
     )
 
 
+def archive_page_url(page: F.Column, settings: Settings = DEFAULT) -> F.Column:
+    """URL of one page of the archive that ``post_type``, ``grain`` and ``period_start`` name."""
+    tail = F.when(page > 1, F.concat(F.lit("page/"), page.cast("string"), F.lit("/"))).otherwise(F.lit(""))
+    return F.concat(_pretty_period_url(settings), tail)
+
+
 def url_roundtrip_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Whether each generated period URL of a registered type routes back to its own type and period."""
     periods = _registered_periods(spark, data_dir, settings).select(
@@ -251,12 +264,9 @@ def archive_page_urls(spark: SparkSession, data_dir: str, settings: Settings = D
     """Every page URL of every registered type's dated archives, for sitemaps and cache warming."""
     periods = _registered_periods(spark, data_dir, settings)
     pages = page_rows(periods)
-    tail = F.when(F.col("page") > 1, F.concat(F.lit("page/"), F.col("page").cast("string"), F.lit("/"))).otherwise(
-        F.lit("")
-    )
     return pages.select(
         "post_type", "grain", "period_start", F.col("page").cast("int").alias("page"),
-        F.concat(_pretty_period_url(settings), tail).alias("url"),
+        archive_page_url(F.col("page"), settings).alias("url"),
     )
 
 
@@ -443,6 +453,41 @@ WITH {_DEDUPED}, {_routed('dr')}
 SELECT request_id, rule, grain, m, rtype AS post_type, page, period_start, period_end, requested_at, url FROM routed
 """
 
+ROUTE_QUERY_LINKS_SQL = f"""
+WITH {_DEDUPED},
+u AS (SELECT request_id, regexp_replace(regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*', ''), '(?s)#.*', '') AS u FROM dr),
+q AS (SELECT request_id, string_split(replace(regexp_replace(u, '^/?\\?', ''), '&amp;', '&'), '&') AS parts FROM u WHERE regexp_matches(u, '^/?\\?')),
+v AS (
+  SELECT request_id,
+         list_filter(parts, lambda x: starts_with(x, 'm='))[-1][3:] AS m, list_filter(parts, lambda x: starts_with(x, 'w='))[-1][3:] AS w,
+         list_filter(parts, lambda x: starts_with(x, 'paged='))[-1][7:] AS paged,
+         coalesce(list_filter(parts, lambda x: starts_with(x, 'post_type='))[-1][11:], 'post') AS post_type
+  FROM q
+),
+k AS (
+  SELECT * FROM v WHERE regexp_full_match(m, '[0-9]{{4}}([0-9]{{2}}){{0,2}}') AND regexp_full_match(coalesce(paged, ''), '[0-9]{{0,9}}')
+    AND (w IS NULL OR (length(m) = 4 AND regexp_full_match(w, '[0-9]{{1,2}}')))
+),
+days AS (
+  SELECT post_date AS d, lpad(CAST(year(post_date) AS VARCHAR), 4, '0') AS y,
+         CAST(floor((dayofyear(post_date) - 1 + isodow(date_trunc('year', post_date)) - 1) / 7)
+              + CASE WHEN isodow(date_trunc('year', post_date)) <= 4 THEN 1 ELSE 0 END AS INT) AS week
+  FROM (SELECT CAST(unnest(generate_series(DATE '1900-01-01', DATE '2199-12-31', INTERVAL 1 DAY)) AS DATE) AS post_date)
+),
+weeks AS (SELECT y, week, min(d) AS period_start, max(d) + 1 AS period_end FROM days GROUP BY ALL),
+s AS (
+  SELECT request_id, CASE WHEN w IS NOT NULL THEN 'week' WHEN length(m) = 4 THEN 'year' WHEN length(m) = 6 THEN 'month' ELSE 'day' END AS grain,
+         post_type, greatest(1, coalesce(try_cast(paged AS INT), 1)) AS page,
+         CASE WHEN w IS NULL THEN try_cast(m[1:4] || '-' || coalesce(nullif(m[5:6], ''), '01') || '-' || coalesce(nullif(m[7:8], ''), '01') AS DATE)
+              ELSE period_start END AS period_start, period_end
+  FROM k LEFT JOIN weeks ON k.w IS NOT NULL AND weeks.y = k.m AND weeks.week = try_cast(k.w AS INT)
+)
+SELECT request_id, grain, post_type, page, period_start,
+       CAST(CASE grain WHEN 'week' THEN period_end WHEN 'year' THEN period_start + INTERVAL 1 YEAR WHEN 'month' THEN period_start + INTERVAL 1 MONTH
+                       ELSE period_start + INTERVAL 1 DAY END AS DATE) AS period_end
+FROM s WHERE period_start IS NOT NULL AND post_type IN (SELECT post_type FROM post_types)
+"""
+
 ARCHIVE_PAGE_COUNTS_SQL = f"""
 WITH {_PERIOD_COUNTS}
 SELECT post_type, grain, period_start, records, CAST(ceil(records / 10) AS INT) AS pages FROM pc

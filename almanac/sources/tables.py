@@ -106,6 +106,14 @@ POST_TERMS = _schema(
     ("term_order", IntegerType()),
 )
 
+FILTERED_REQUESTS = _schema(
+    ("request_id", LongType()),
+    ("requested_at", TimestampNTZType()),
+    ("url", StringType()),
+    ("taxonomy", StringType()),
+    ("term_slug", StringType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "posts": POSTS,
     "post_types": POST_TYPES,
@@ -115,6 +123,7 @@ SCHEMAS: dict[str, StructType] = {
     "authors": AUTHORS,
     "terms": TERMS,
     "post_terms": POST_TERMS,
+    "filtered_requests": FILTERED_REQUESTS,
 }
 
 

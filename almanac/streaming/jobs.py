@@ -22,8 +22,9 @@ from almanac.operators.buckets import KIND_KEYS, key_columns
 from almanac.operators.filters import published
 from almanac.operators.routing import route
 from almanac.plans.changes import latest_images, reduce_latest
+from almanac.plans.index import GRAINS, INDEX_COLUMNS, refresh_index, touched_slices, write_index
 from almanac.settings import DEFAULT, Settings
-from almanac.sources.posts import as_posts
+from almanac.sources.posts import as_posts, load_posts
 from almanac.sources.storage import job_root, path_exists, read_latest, write_version
 from almanac.sources.tables import SCHEMAS, read_table, stream_table
 
@@ -171,3 +172,77 @@ def stream_apply_post_changes(spark: SparkSession, data_dir: str, job_dir: str |
     if table is None:
         return spark.createDataFrame([], SCHEMAS["post_changes"]).select(*cols)
     return table.where(~F.col("deleted")).select(*cols)
+
+
+def _refresh_each_batch(spark: SparkSession, data_dir: str, start: str, index_root: str, settings: Settings):
+    """Batch step that publishes the index after the changes of the batch.
+
+    The slices that a batch touches are few, at most types times calendar years, so they are
+    fetched to narrow the scan of the posts to their types and years.  A batch replayed after
+    a restart counts the same slices again and gives the same index.
+    """
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.select("post_type", "post_status", "post_date").distinct()
+        slices = touched_slices(changes, settings).collect()
+        years = sorted({r.year for r in slices if r.year is not None})
+        undated = len(years) < len({r.year for r in slices})
+        dated = (f"{years[0]:04d}", f"{years[-1] + 1:04d}") if years and not undated else None
+        posts = load_posts(spark, data_dir, dated).where(F.col("post_type").isin(sorted({r.post_type for r in slices})))
+        previous = read_latest(spark, index_root)
+        previous = (spark.read.parquet(start) if previous is None else previous).select(*INDEX_COLUMNS)
+        write_index(refresh_index(previous, posts, changes, GRAINS, settings), index_root)
+
+    return refresh
+
+
+def stream_index_refresh(
+    spark: SparkSession, data_dir: str, start: str, job_dir: str | None = None, files_per_batch: int | None = None, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Keep the archive count index current from the change feed read as a stream.
+
+    ``start`` is the path of the index before the feed.  Every batch recomputes the
+    (type, year) slices that its changes touch from the current posts and publishes a whole
+    new version of the index; earlier versions stay readable.  ``files_per_batch`` bounds the
+    files of the feed that one batch takes in.  Late and repeated changes touch a slice again,
+    which alters nothing.
+    """
+    job = job_dir or job_root(spark, "stream_index_refresh", data_dir)
+    feed = stream_table(spark, data_dir, "post_changes", files_per_batch)
+    _run(feed.writeStream.foreachBatch(_refresh_each_batch(spark, data_dir, start, f"{job}/index", settings)), f"{job}/checkpoint")
+    newest = read_latest(spark, f"{job}/index")
+    return (spark.read.parquet(start) if newest is None else newest).select(*INDEX_COLUMNS)
+
+
+#: Size of the visitor summaries: 2^12 registers, which keeps estimates within some 2%.
+SKETCH_BITS = 12
+
+
+def _store_visitors(types: DataFrame, store: str):
+    """Batch step that keeps one visitor summary per archive and day; a replayed batch replaces its own."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        hits = route(batch.select("url", "client_id", "requested_at"), types).where(F.col("period_start").isNotNull())
+        days = hits.groupBy("post_type", "grain", "period_start", F.to_date("requested_at").alias("day"))
+        days.agg(F.hll_sketch_agg("client_id", SKETCH_BITS).alias("seen")).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+
+    return keep
+
+
+def archive_visitor_rollup(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Estimated visitors of every dated archive per day, month and year of the log.
+
+    The access log is read as a stream, so each run takes in only new files.  What it keeps is
+    one summary (HyperLogLog) per archive and day; summaries merge, so a visitor who comes on
+    several days counts once in the month, and repeated or late lines alter nothing.
+    """
+    job = job_dir or job_root(spark, "archive_visitor_rollup", data_dir)
+    types = read_table(spark, data_dir, "post_types").select("post_type")
+    _run(stream_table(spark, data_dir, "requests").writeStream.foreachBatch(_store_visitors(types, f"{job}/days")), f"{job}/checkpoint")
+    schema = "post_type string, grain string, period_start date, day date, seen binary"
+    stored = spark.read.schema(schema).parquet(f"{job}/days") if path_exists(spark, f"{job}/days") else spark.createDataFrame([], schema)
+    keys = ["post_type", "grain", "period_start"]
+    days = stored.groupBy(*keys, "day").agg(F.hll_union_agg("seen").alias("seen"))
+    spans = F.array(*[F.struct(F.lit(s).alias("span"), F.trunc("day", s).alias("span_start")) for s in ("month", "year")], F.struct(F.lit("day").alias("span"), F.col("day").alias("span_start")))
+    merged = days.select(*keys, "seen", F.inline(spans)).groupBy(*keys, "span", "span_start").agg(F.hll_union_agg("seen").alias("seen"))
+    return merged.select(*keys, "span", "span_start", F.hll_sketch_estimate("seen").cast("double").alias("visitors"))

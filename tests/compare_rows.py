@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("posts", "post_types", "route_rules", "requests", "post_changes", "authors", "terms", "post_terms")
+TABLES = ("posts", "post_types", "route_rules", "requests", "post_changes", "authors", "terms", "post_terms", "filtered_requests")
 
 
 def norm(v):

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from almanac.functions.dates import week_number, week_start
-from almanac.functions.markup import display_text, escape_html
-from almanac.operators.routing import route
+from almanac.functions.markup import display_text, escape_html, period_url
+from almanac.operators.routing import route, route_queries
 from almanac.settings import Settings
 
 
@@ -117,3 +117,41 @@ def test_long_rule_tables_keep_first_match_order(spark):
     types = spark.createDataFrame([("post",)], "post_type string")
     got = {r.request_id: r.served_by for r in route_with_rules(urls, types, rules).collect()}
     assert got == {1: "r0", 2: f"r{RULES_PER_CHAIN}", 3: f"r{n - 1}", 4: "catch_all", 5: "year"}
+
+
+QUERY_CASES = [
+    ("https://example.com/?m=2014&amp;w=23&post_type=book", ("week", "book", 1, dt.date(2014, 6, 2), dt.date(2014, 6, 9))),
+    ("?m=2014&w=1", ("week", "post", 1, dt.date(2014, 1, 1), dt.date(2014, 1, 6))),
+    ("/?m=2014&w=53", ("week", "post", 1, dt.date(2014, 12, 29), dt.date(2015, 1, 1))),
+    ("/?m=2016&w=0", ("week", "post", 1, dt.date(2016, 1, 1), dt.date(2016, 1, 4))),
+    ("/?m=2014&w=0", None),
+    ("/?m=2014&w=54", None),
+    ("/?m=201406&w=23", None),
+    ("/?m=2014&w=", None),
+    ("/?m=201406&paged=3#top", ("month", "post", 3, dt.date(2014, 6, 1), dt.date(2014, 7, 1))),
+    ("/?m=20140604&m=2015&paged=0", ("year", "post", 1, dt.date(2015, 1, 1), dt.date(2016, 1, 1))),
+    ("/?m=20140230", None),
+    ("/?m=2014&post_type=Book", None),
+    ("/?m=2014&post_type=", None),
+    ("/?m=2014&paged=1234567890", None),
+    ("/?xm=2014", None),
+    ("/2014/?m=2014", None),
+    ("/?p=5", None),
+]
+
+
+def test_query_links(spark):
+    df = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(QUERY_CASES)], "request_id long, url string")
+    types = spark.createDataFrame([("book",), ("post",)], "post_type string")
+    got = {r.request_id: tuple(r)[2:] for r in route_queries(df, types).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(QUERY_CASES) if want}
+
+
+@pytest.mark.parametrize("first_day,least", [(1, 4), (0, 7), (0, 1), (6, 4), (3, 7)])
+def test_every_weekly_link_leads_to_its_own_week(spark, first_day, least):
+    settings = Settings(start_of_week=first_day, first_week_min_days=least)
+    days = spark.sql("SELECT explode(sequence(DATE'2008-01-01', DATE'2028-12-31')) AS d")
+    weeks = days.groupBy(F.year("d").alias("year"), week_number("d", settings).alias("week")).agg(F.min("d").alias("first"), F.max("d").alias("last"))
+    links = weeks.withColumn("url", period_url("week", F.lit("book"), settings=settings))
+    routed = route_queries(links, spark.createDataFrame([("book",)], "post_type string"), settings=settings)
+    assert routed.where("grain = 'week' and period_start = first and period_end = date_add(last, 1)").count() == weeks.count()

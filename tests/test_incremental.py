@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from almanac.operators.buckets import bucket_counts
 from almanac.operators.filters import published
-from almanac.plans.index import archive_index, refresh_index
+from almanac.plans.changes import before_changes
+from almanac.plans.index import archive_index, refresh_index, write_index
 from almanac.sources.posts import as_posts
 from almanac.sources.tables import POST_CHANGES, read_table
-from almanac.streaming.jobs import run_stream_counts, stream_apply_post_changes, stream_route_hits
-from compare_rows import bag
+from almanac.sources.storage import list_versions
+from almanac.streaming.jobs import archive_visitor_rollup, run_stream_counts, stream_apply_post_changes, stream_index_refresh, stream_route_hits
+from almanac.plans import traffic
+from compare_rows import bag, duck_rows
 
 T = dt.datetime
 
@@ -190,3 +193,46 @@ def test_late_and_repeated_log_lines_count_once(spark, small, scratch):
         pq.write_table(pa.Table.from_pylist(rows, schema=kind), f"{folder}/requests{f'-{k}' if k else ''}.parquet")
         hits = stream_route_hits(spark, folder, job).collect()
     assert [r.hits for r in hits] == [5]
+
+
+def _deliveries(table: pa.Table, folder: str, name: str, cuts: list[int]) -> list[pa.Table]:
+    """The rows of ``table`` in several parts, some rows in two of them, the later ones first."""
+    parts = [table.slice(max(0, a - 5), b - a + 5) for a, b in zip([0, *cuts], [*cuts, table.num_rows])]
+    return parts[::-1]
+
+
+def test_index_stream_equals_rebuild_after_late_repeated_batches_and_a_restart(spark, medium, scratch):
+    folder, job = f"{scratch}/index_stream", f"{scratch}/index_stream_job"
+    os.makedirs(folder)
+    posts, feed = pq.read_table(f"{medium}/posts.parquet"), pq.read_table(f"{medium}/post_changes.parquet")
+    pq.write_table(posts, f"{folder}/posts.parquet")
+    raw = read_table(spark, medium, "posts")
+    start = write_index(archive_index(as_posts(before_changes(raw, read_table(spark, medium, "post_changes")))), f"{scratch}/index_start")
+    want = archive_index(as_posts(raw))
+    assert bag(spark.read.parquet(start).select(*want.columns).collect()) != bag(want.collect())
+    parts = _deliveries(feed, folder, "post_changes", [100, 250])
+    for k, part in enumerate(parts[:2]):
+        pq.write_table(part, f"{folder}/post_changes{f'-{k}' if k else ''}.parquet")
+    stream_index_refresh(spark, folder, start, job, files_per_batch=1)
+    assert len(list_versions(spark, f"{job}/index")) == 2  # one whole version per batch
+    pq.write_table(parts[2], f"{folder}/post_changes-2.parquet")
+    _same(stream_index_refresh(spark, folder, start, job), want)
+    _same(stream_index_refresh(spark, folder, start, job), want)
+    assert len(list_versions(spark, f"{job}/index")) == 3
+
+
+def test_visitor_rollup_takes_in_deliveries_in_any_order(spark, medium, scratch):
+    folder, job = f"{scratch}/visitors", f"{scratch}/visitors_job"
+    os.makedirs(folder)
+    pq.write_table(pq.read_table(f"{medium}/post_types.parquet"), f"{folder}/post_types.parquet")
+    for k, part in enumerate(_deliveries(pq.read_table(f"{medium}/requests.parquet"), folder, "requests", [3000, 9000])):
+        pq.write_table(part, f"{folder}/requests{f'-{k}' if k else ''}.parquet")
+        rows = archive_visitor_rollup(spark, folder, job).collect()
+    exact = duck_rows(medium, f"""
+        WITH {traffic._DEDUPED}, {traffic._routed('dr')}, h AS (SELECT rtype, grain, period_start, requested_at, client_id FROM routed WHERE period_start IS NOT NULL)
+        {' UNION ALL '.join(f"SELECT rtype, grain, period_start, '{s}', CAST(date_trunc('{s}', requested_at) AS DATE), count(DISTINCT client_id) FROM h GROUP BY ALL" for s in ("day", "month", "year"))}
+    """)[1]
+    found = {tuple(r)[:5]: r.visitors for r in rows}
+    assert len(found) == len(rows) == len(exact)
+    for *key, n in exact:
+        assert abs(found[tuple(key)] - n) <= (1 if n < 10 else 0.1 * n), key

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from almanac.plans import changes, index, records, traffic, widgets
+from almanac.plans import categories, changes, history, index, pages, readership, records, traffic, widgets
 from compare_rows import assert_same
 
 CASES = [
@@ -47,6 +47,7 @@ CASES = [
     (index.touched_index_slices, index.TOUCHED_INDEX_SLICES_SQL),
     (changes.latest_post_images, changes.LATEST_POST_IMAGES_SQL),
     (traffic.route_paths, traffic.ROUTE_PATHS_SQL),
+    (traffic.route_query_links, traffic.ROUTE_QUERY_LINKS_SQL),
     (traffic.route_request_log, traffic.ROUTE_REQUEST_LOG_SQL),
     (traffic.route_precedence, traffic.ROUTE_PRECEDENCE_SQL),
     (traffic.requests_by_rule, traffic.REQUESTS_BY_RULE_SQL),
@@ -65,6 +66,13 @@ CASES = [
     (traffic.dedupe_request_log, traffic.DEDUPE_REQUEST_LOG_SQL),
     (traffic.archive_hits_by_period, traffic.ARCHIVE_HITS_BY_PERIOD_SQL),
     (traffic.top_requested_archives, traffic.TOP_REQUESTED_ARCHIVES_SQL),
+    (readership.archive_readership, readership.ARCHIVE_READERSHIP_SQL),
+    (readership.archive_visits, readership.ARCHIVE_VISITS_SQL),
+    (history.archive_history, history.ARCHIVE_HISTORY_SQL),
+    (categories.category_tree_counts, categories.CATEGORY_TREE_COUNTS_SQL),
+    (pages.term_archive_pages, pages.TERM_ARCHIVE_PAGES_SQL),
+    (pages.changed_archive_pages, pages.CHANGED_ARCHIVE_PAGES_SQL),
+    (pages.static_archive_pages, pages.STATIC_ARCHIVE_PAGES_SQL),
 ]
 
 
