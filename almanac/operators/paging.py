@@ -2,9 +2,10 @@
 
 A dated archive shows a type's records of one year, month or day, newest first,
 ``page_size`` at a time.  ``paginate`` numbers every dated published record in its
-yearly, monthly and daily period at once; a period may be huge (one import day can
-hold a large share of all records), so ranks come from ``with_positions``, which
-spreads a hot period over many tasks instead of one window partition.
+yearly, monthly and daily period at once.  A period may be huge (one import day can
+hold a large share of all records), so each type is put in order once with
+``with_positions``, which spreads it over many tasks, and a period's ranks follow from
+the place of its first record.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.dates import period_start
+from almanac.functions.dates import period_end, period_start
 from almanac.operators.filters import period_bounds, published
 from almanac.operators.listings import by_date_order
-from almanac.operators.positions import with_positions
+from almanac.operators.positions import broadcast_if_small, with_positions
 from almanac.settings import DEFAULT, Settings
 
 GRAINS = ("year", "month", "day")
@@ -51,11 +52,20 @@ def number_pages(
     ``only``, a table of archive keys (``ARCHIVE`` and ``by``), restricts the work to those
     archives; the restriction comes before ranking, so others are never sorted.
     """
-    keys = [*ARCHIVE, *by]
-    periods = dated_periods(records.select("id", "post_type", "post_date", *by, *keep), grains)
+    groups, keys = ["post_type", *by], [*ARCHIVE, *by]
+    dated = records.where(F.col("post_date").isNotNull()).select("id", "post_type", "post_date", *by, *keep)
+    if only is not None:
+        span = F.sequence(F.col("period_start"), F.date_sub(period_end("grain", "period_start"), 1))
+        days = only.select(*groups, F.explode(span).alias("__day")).distinct()
+        dated = dated.withColumn("__day", F.to_date("post_date")).join(days, [*groups, "__day"], "left_semi").drop("__day")
+    # One order serves all grains: a period's records follow each other in the order of their type.
+    placed = with_positions(dated, by_date_order(), by=groups, name="__place")
+    periods = dated_periods(placed, grains)
     if only is not None:
         periods = periods.join(only.select(*keys), keys, "left_semi")
-    ranked = with_positions(periods, by_date_order(), by=keys, name="rank")
+    first = periods.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg((F.min("__place") - 1).alias("__before"))
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    ranked = periods.join(broadcast_if_small(first), same).withColumn("rank", (F.col("__place") - F.col("__before")).cast("int"))
     page = (F.floor((F.col("rank") - 1) / settings.page_size) + 1).cast("int").alias("page")
     return ranked.select("id", "grain", "post_type", "period_start", "post_date", *by, *keep, "rank", page)
 

@@ -15,7 +15,8 @@ billions of records.  ``with_positions`` numbers them the way a sort-based
    (partition, group) its offset;
 4. join the offsets back and add the row's index inside its partition.
 
-Nothing is collected to the driver and no task sees more than one range partition.
+Nothing is collected to the driver and no task sees more than one range partition.  The
+offsets are broadcast once their number has been checked, so the rows are shuffled only once.
 """
 
 from __future__ import annotations
@@ -27,9 +28,21 @@ from almanac.sources.storage import ensure_checkpoint_dir
 
 _PID = "__pos_partition"
 _LOCAL = "__pos_local"
+#: Rows up to which a table of narrow keys is broadcast (some tens of megabytes).
+BROADCAST_ROWS = 500_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, computed once and marked for broadcast if it has at most ``rows`` rows.
+
+    For aggregated tables whose size Spark cannot know before it runs them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= rows else stored
+
+
 def small_positions(df: DataFrame, order: list[Column], by: list[str] | None = None, name: str = "pos") -> DataFrame:
     """1-based positions by ``order`` within ``by`` groups, for results of bounded size.
 
@@ -74,7 +87,7 @@ def with_positions(
         "__pos_first",
     )
     cond = [F.col(k).eqNullSafe(F.col(f"__pos_key_{i}")) for i, k in enumerate([_PID] + by)]
-    joined = stable.join(offsets, cond, "inner")
+    joined = stable.join(broadcast_if_small(offsets), cond, "inner")
     result = joined.select(
         *[F.col(c) for c in df.columns],
         (F.col("__pos_before") + F.col(_LOCAL) - F.col("__pos_first") + 1).cast("int").alias(name),
