@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.boosting import BoostedTrees, fit_trees
+from almanac.llm.samples import fixed_sample
 from almanac.sources.tables import table_path
 
 #: Most pages the trees are fitted on; above it, a fixed pseudo-random choice is taken.
@@ -33,11 +34,13 @@ DISGUISES = 3
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup time tt u var wbr "
+    # Formulas stand in the middle of a sentence.
+    "math menclose mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-SILENT = frozenset("script style head title noscript template svg math iframe object canvas audio video select textarea button datalist".split())
+SILENT = frozenset("script style head title noscript template svg annotation annotation-xml iframe object canvas audio video select textarea button datalist".split())
 #: Elements that can stand in a head; any other, or text, ends it where its closing tag is left out.
 HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An opening tag closes an open element of these.
@@ -241,8 +244,12 @@ _DISGUISE = {
 }
 
 
-def _mark_main(root: Block) -> bool:
-    """Marks the blocks that hold text of the page's article, and says whether there is any."""
+def _mark_main(root: Block, by_name: bool = False) -> bool:
+    """Marks the blocks that hold text of the page's article, and says whether there is any.
+
+    The article is what <article> or <main> hold or, ``by_name``, what is left without the
+    parts whose tags or names say that they are something else.
+    """
     for block in reversed(in_order(root)):
         if block.children:
             block.main = any(c.main for c in block.children)
@@ -252,7 +259,11 @@ def _mark_main(root: Block) -> bool:
                 line.append(b)
                 b = b.parent
             tags = {b.tag for b in line}
-            block.main = bool(block.text) and bool(tags & {"article", "main"}) and not tags & {"nav", "aside", "footer", "form"}
+            if by_name:
+                other = tags & {"header"} or any(b.names - {0} for b in line)
+            else:
+                other = not tags & {"article", "main"}
+            block.main = bool(block.text) and not other and not tags & {"nav", "aside", "footer", "form"}
     return root.main
 
 
@@ -284,13 +295,14 @@ def _disguise(root: Block, rng: random.Random) -> None:
 
 
 def fit_pages(pages: list[str], disguises: int = DISGUISES) -> BoostedTrees:
-    """Trees fitted to the pages that mark their article; without any, every block is kept."""
+    """Trees fitted to the pages that mark their article; without any, to what the names of elements say."""
     xs, ys = [], []
     rng = random.Random(7)
+    by_name = not any(_mark_main(read_page(html)) for html in pages)
     for html in pages:
         for copy in range(disguises + 1):
             root = read_page(html)
-            if not _mark_main(root):
+            if not _mark_main(root, by_name):
                 break
             if copy:
                 _disguise(root, rng)
@@ -309,7 +321,7 @@ def extract_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFram
     have an empty text.
     """
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("html")
-    sample = marked.orderBy(F.xxhash64("html")).limit(sample_pages).collect()
+    sample = fixed_sample(marked, "html", sample_pages).collect() or fixed_sample(pages.where("html <> ''").select("html"), "html", sample_pages).collect()
     trees = pages.sparkSession.sparkContext.broadcast(fit_pages([r.html for r in sample]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
