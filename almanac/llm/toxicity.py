@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from almanac.llm.samples import fixed_sample
 from almanac.sources.tables import table_path
 
 #: Identity terms that are swapped for each other, group by group.
@@ -45,7 +46,8 @@ FEATURES = 6_000
 LEAST_TEXTS = 5
 #: Lengths of the character runs, with marks for the beginning and end of the word.
 RUNS = (4, 5)
-KEPT_WORDS = 500_000
+#: Words whose features a worker keeps while it scores a partition (about 200 bytes each).
+KEPT_WORDS = 300_000
 
 _WORD = re.compile(r"\w+")
 
@@ -73,6 +75,9 @@ class ToxicityModel:
     groups: tuple[tuple[str, ...], ...] = IDENTITY_GROUPS
     words: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self.names = {f: f for f in self.weights}  # one string for each feature, which all words share
+
     def __getstate__(self) -> dict:
         return self.__dict__ | {"words": {}}
 
@@ -80,7 +85,7 @@ class ToxicityModel:
         """The word's features that the model knows."""
         found = self.words.get(word)
         if found is None:
-            found = tuple(f for f in word_features(word) if f in self.weights)
+            found = tuple(self.names[f] for f in word_features(word) if f in self.names)
             if len(self.words) < KEPT_WORDS:
                 self.words[word] = found
         return found
@@ -141,11 +146,7 @@ def train(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, sam
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     usable = usable if allowed is None else usable.where(allowed)
     # At most sample_rows rows of two numbers, so this side is small at any input size.
-    chosen = F.broadcast(
-        usable.select("doc_id", F.col("toxic").cast("long").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_rows)
-    )
+    chosen = F.broadcast(fixed_sample(usable.select("doc_id", F.col("toxic").cast("long").alias("label")), "doc_id", sample_rows))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("label", F.coalesce("text", F.lit("")).alias("body"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,6 +201,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             scores = pa.array([shared.value.score(t) for t in batch.column("text").to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*names, "toxicity"])
+        shared.value.words.clear()  # the worker lives on for other tasks
 
     kept = docs.select(*names)
     return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("toxicity", DoubleType())]))
