@@ -98,7 +98,7 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
         for start, end in _emails(text):
             yield "email", start, end
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(n) < 4 and int(n or "0") <= 255 for n in (part.lstrip("0") for part in m[0].split("."))):
             yield "ip", *m.span()
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and luhn(digits):
