@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.rolling import ByteHashes, mix, window_minima
+from almanac.sources.storage import write_version
 
 WINDOW = 64
 #: Equal pairs of bytes that a window can have.
@@ -167,3 +168,20 @@ def add_likeness(pairs: DataFrame, columns: dict[str, tuple[str, str]]) -> DataF
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pairs.schema.fields]
     return pairs.mapInArrow(run, ", ".join([*fields, *(f"`{c}` double" for c in columns)]))
+
+
+def compare_versions(versions: DataFrame, ranks: np.ndarray, work: str) -> DataFrame:
+    """Fingerprints of documents and of an edited version of each, and how alike they are.
+
+    ``versions`` has ``doc_id``, ``text``, ``edited``, and the keys ``row_key`` of each row and
+    ``next_key`` of the one it is also compared with.  Rows with equal keys have equal texts.
+    Repeated and null ids keep their own rows.  ``work`` is a shared folder for a table.
+    """
+    made = add_fingerprints(versions, {"text": "print", "edited": "edited_print"}, ranks)
+    sizes = {"n_chars": F.char_length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)}
+    made = made.withColumns(sizes).select("doc_id", "row_key", "next_key", *sizes, "print", "edited_print")
+    made = versions.sparkSession.read.parquet(write_version(made, work))
+    following = made.select(F.col("row_key").alias("next_key"), F.col("print").alias("next_print")).dropDuplicates(["next_key"])
+    both = add_likeness(made.join(following, "next_key"), {"near_edited": ("print", "edited_print"), "near_next": ("print", "next_print")})
+    prints = [F.hex("print").alias("fingerprint"), F.hex("edited_print").alias("edited_fingerprint")]
+    return both.select("doc_id", "n_chars", "edited_sha256", *prints, "near_edited", "near_next")
