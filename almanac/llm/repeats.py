@@ -195,18 +195,19 @@ def joined_spans(*lists: list[dict]) -> list[dict]:
 
 
 def _with_spans(docs: DataFrame, work: str, length: int, words: int | None = None) -> DataFrame:
-    """``docs`` with ``row_key``, ``body`` and the ``spans`` to remove, null where there are none.
+    """``docs`` with ``_body`` (the text, not null) and ``_spans`` to remove, null where there are none.
 
-    With ``words``, ``word_spans`` has the repeated passages of so many words.
+    With ``words``, ``_word_spans`` has the repeated passages of so many words.
 
-    The key is a digest of id and text, so repeated ids and null ids do no harm.
+    Rows are told apart by a digest of id and text, so repeated ids and null ids do no harm.
     """
-    keyed = docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "body": F.coalesce("text", F.lit(""))})
-    spans = repeated_spans(keyed.select("row_key", "body"), work, length)
+    keyed = docs.withColumns({"_row_key": F.xxhash64("doc_id", "text"), "_body": F.coalesce("text", F.lit(""))})
+    rows = keyed.select(F.col("_row_key").alias("row_key"), F.col("_body").alias("body"))
+    spans = repeated_spans(rows, work, length).select(F.col("row_key").alias("_row_key"), F.col("spans").alias("_spans"))
     if words:
-        passages = repeated_spans(keyed.select("row_key", "body"), work, words, words=True)
-        spans = spans.join(passages.withColumnRenamed("spans", "word_spans"), "row_key", "full")
-    return keyed.join(spans, "row_key", "left")
+        passages = repeated_spans(rows, work, words, words=True)
+        spans = spans.join(passages.select(F.col("row_key").alias("_row_key"), F.col("spans").alias("_word_spans")), "_row_key", "full")
+    return keyed.join(spans, "_row_key", "left")
 
 
 def remove_repeats(docs: DataFrame, work: str, length: int = LENGTH, words: int | None = None) -> DataFrame:
@@ -217,7 +218,7 @@ def remove_repeats(docs: DataFrame, work: str, length: int = LENGTH, words: int
     are repeated is dropped whole.
     """
     found = _with_spans(docs, work, length, words)
-    names, kinds = docs.columns, ["spans", "word_spans"] if words else ["spans"]
+    names, kinds = docs.columns, ["_spans", "_word_spans"] if words else ["_spans"]
 
     def clean(text: str | None, spans: list[dict] | None, passages: list[dict] | None = None) -> str | None:
         if passages:
@@ -246,7 +247,7 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
             cols = [batch.column(c) for c in ("doc_id", "n_bytes", "n_spans")]
             yield pa.RecordBatch.from_arrays([*cols, sizes, digests], ["doc_id", "n_bytes", "n_spans", "n_kept", "kept_sha256"])
 
-    sizes = {"n_bytes": F.octet_length("body").cast("long"), "n_spans": F.coalesce(F.size("spans"), F.lit(0)).cast("long")}
-    rows = found.withColumns(sizes).select("doc_id", "n_bytes", "n_spans", "body", "spans")
+    sizes = {"n_bytes": F.octet_length("_body").cast("long"), "n_spans": F.coalesce(F.size("_spans"), F.lit(0)).cast("long")}
+    rows = found.withColumns(sizes).select("doc_id", "n_bytes", "n_spans", F.col("_body").alias("body"), F.col("_spans").alias("spans"))
     done = rows.mapInArrow(run, "doc_id long, n_bytes long, n_spans long, n_kept long, kept_sha256 string")
     return done.select("doc_id", "n_bytes", (F.col("n_bytes") - F.col("n_kept")).alias("n_removed"), "n_spans", "kept_sha256")

@@ -144,3 +144,10 @@ def test_spans_cover_a_shared_text(spark, tmp_path):
     docs = spark.createDataFrame([(1, text), (2, text + " end")], "row_key long, body string")
     spans = {r.row_key: [tuple(s) for s in r.spans] for r in repeated_spans(docs, str(tmp_path)).collect()}
     assert spans == {1: [(0, len(text.encode()))], 2: [(0, len(text.encode()))]}
+
+
+def test_columns_with_the_names_of_work_columns_stay(spark, tmp_path):
+    twice = "".join(chr(97 + i * i % 26) for i in range(500))
+    docs = spark.createDataFrame([(1, twice, "a", 1), (2, twice, "b", 2)], "doc_id long, text string, body string, spans int")
+    rows = remove_repeats(docs, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "", "a", 1), (2, "", "b", 2)]

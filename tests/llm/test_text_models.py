@@ -102,6 +102,22 @@ def test_main_text_without_the_rest_of_the_page(spark):
     assert texts[61] == texts[62] == ""
 
 
+def test_pages_that_mark_no_article(spark):
+    """Without <article> or <main> anywhere, names of elements tell the text from the rest."""
+    pages = []
+    for i in range(40):
+        text = " ".join(RNG.choices("stone river light walks under seven old bridges".split(), k=40))
+        pages.append(f"<body><nav><a href=a>Home</a> <a href=b>News</a></nav><div class=post-content><p>{text} {i}.</p></div><footer>All rights</footer></body>")
+    rows = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in extract_text(rows).collect()}
+    assert all(t.endswith(f" {i}.") and "Home" not in t and "rights" not in t for i, t in texts.items())
+
+
+def test_formulas_are_part_of_their_sentence():
+    page = "<p>Energy is <math><mi>E</mi><mo>=</mo><mi>m</mi><annotation>E=m</annotation></math> here.</p>"
+    assert [b.text for b in in_order(read_page(page)) if b.text] == ["Energy is E=m here."]
+
+
 @pytest.mark.parametrize("start", ["<body>", "<body><p>", "<div>", "<p/>", "", "</head><body>", "<head><p>"])
 def test_a_head_ends_without_its_tag(start):
     page = f"<html><head><meta charset=utf-8><title>x</title><noscript><p>off</p></noscript>\n<style>a</style>{start}Text <b>of</b> it"
@@ -153,3 +169,9 @@ def test_nearest_vectors_of_clusters(spark, tmp_path):
     twice = nearest(table, queries.where("vec_id = 2000").unionAll(queries.where("vec_id = 2000")), str(tmp_path))
     assert [r.vec_id for r in twice.orderBy("rank").collect()] == found[2000]
     assert nearest(table.limit(0), queries, str(tmp_path)).count() == 0
+
+
+def test_long_numbers_in_network_addresses():
+    zeros = "0" * 5000
+    found = [(s[0], s[1]) if isinstance(s, tuple) else (s.kind, s.start) for s in find_spans(f"{zeros}.1.1.1 and 00300.1.1.1 and 9{zeros}.1.1.1")]
+    assert [f for f in found if f[0] == "ip"] == [("ip", 0)]
