@@ -12,9 +12,10 @@ least 0.8, and near copies of near copies fall into one class.
 3. Signatures rule out most pairs; the bags themselves decide the rest.
 4. Verified links are contracted into classes.  Buckets that still hold several classes
    are compared again with other leaders until a round finds no new link.
-5. Links that leaders missed are found exactly.  With shingles put in one order, rare
-   ones first, two near copies share one of the first fifth of their bags.  Documents of
-   different classes that do are compared, each pair once.
+5. Links that leaders missed are found by their shingles.  Put in one order, rare ones
+   first, two near copies share one of the first fifth of their bags.  Documents of
+   different classes that do are compared, each pair once: signatures first, as above, which
+   rule out a pair with an overlap of 0.8 once in some millions, then bags.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.rolling import ByteHashes, mix
+from almanac.operators.positions import BROADCAST_ROWS
 from almanac.sources.storage import ScratchTables, job_root
 from almanac.sources.tables import table_path
 
@@ -43,8 +46,8 @@ LEADERS = 4
 #: Shingles that so many bags of a batch hold may be common; so many of the most common ones are put last.
 COMMON_BAGS, COMMON_SHINGLES = 8, 50_000
 PAIR = ["a", "b", "root_a", "root_b"]
-#: Documents whose signatures are made together.
-BLOCK_DOCS = 1000
+#: Documents, and about so many bytes of them, that are worked on together.
+BLOCK_DOCS, BLOCK_BYTES = 1000, 3_000_000
 #: Documents whose rows one file of a work table holds, unless that leaves cores idle.
 FILE_DOCS = 20_000
 
@@ -130,32 +133,40 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts
     return sig
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in blocks of ``BLOCK_DOCS`` rows or ``BLOCK_BYTES`` bytes of ``column``, at least one row each."""
+    for whole in batches:
+        sizes = np.cumsum(pc.binary_length(whole.column(column)).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < whole.num_rows:
+            full = int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BLOCK_BYTES))
+            end = min(max(at + 1, full), at + BLOCK_DOCS, whole.num_rows)
+            yield whole.slice(at, end - at)
+            at = end
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Band keys and one byte per signature component; texts without words have no bands."""
-    for whole in batches:
-        for at in range(0, whole.num_rows, BLOCK_DOCS):
-            batch = whole.slice(at, BLOCK_DOCS)
-            n = batch.num_rows
-            bits = signatures(*shingle_bags(batch.column("body").to_pylist()), n)
-            used = np.isfinite(bits[:, 0])
-            bits = mix(bits.view(np.uint64) + np.arange(COMPONENTS, dtype=np.uint64) * _STEP)
-            bands = mix(bits.reshape(n, BANDS, BAND_ROWS).sum(axis=2, dtype=np.uint64))[used].view(np.int64)
-            ends = np.r_[0, np.cumsum(used * BANDS)]
-            sketch = [row.tobytes() for row in (bits & np.uint64(255)).astype(np.uint8)]
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands.ravel()))
-            cols = [*(batch.column(c) for c in ("id", "node", "digest")), lists, pa.array(sketch, pa.binary())]
-            yield pa.RecordBatch.from_arrays(cols, ["id", "node", "digest", "bands", "sketch"])
+    for batch in _blocks(batches, "body"):
+        n = batch.num_rows
+        bits = signatures(*shingle_bags(batch.column("body").to_pylist()), n)
+        used = np.isfinite(bits[:, 0])
+        bits = mix(bits.view(np.uint64) + np.arange(COMPONENTS, dtype=np.uint64) * _STEP)
+        bands = mix(bits.reshape(n, BANDS, BAND_ROWS).sum(axis=2, dtype=np.uint64))[used].view(np.int64)
+        ends = np.r_[0, np.cumsum(used * BANDS)]
+        sketch = [row.tobytes() for row in (bits & np.uint64(255)).astype(np.uint8)]
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands.ravel()))
+        cols = [*(batch.column(c) for c in ("id", "node", "digest")), lists, pa.array(sketch, pa.binary())]
+        yield pa.RecordBatch.from_arrays(cols, ["id", "node", "digest", "bands", "sketch"])
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted 32-bit shingle hashes of each text, repeated as often as they occur."""
-    for whole in batches:
-        for at in range(0, whole.num_rows, BLOCK_DOCS):
-            batch = whole.slice(at, BLOCK_DOCS)
-            text, shingle, count = shingle_bags(batch.column("body").to_pylist())
-            each = np.split(np.repeat(shingle >> np.uint64(32), count).astype(np.uint32), np.cumsum(np.bincount(text, count, batch.num_rows)).astype(int)[:-1])
-            bags = pa.array([b.tobytes() for b in each], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), bags], ["node", "bag"])
+    for batch in _blocks(batches, "body"):
+        text, shingle, count = shingle_bags(batch.column("body").to_pylist())
+        each = np.split(np.repeat(shingle >> np.uint64(32), count).astype(np.uint32), np.cumsum(np.bincount(text, count, batch.num_rows)).astype(int)[:-1])
+        bags = pa.array([b.tobytes() for b in each], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("node"), bags], ["node", "bag"])
 
 
 def overlap(a: bytes, b: bytes) -> float:
@@ -192,27 +203,25 @@ def _rarest(common: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iter
     keys = np.append(keys, np.uint32(0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, BLOCK_DOCS):
-                batch = whole.slice(at, BLOCK_DOCS)
-                found, sizes, early = [np.empty(0, np.uint64)], [], []
-                for raw in batch.column("bag").to_pylist():
-                    bag = np.frombuffer(raw, np.uint32)
-                    again = (np.arange(len(bag)) - np.searchsorted(bag, bag)).astype(np.uint64)
-                    element = mix(bag + (again << np.uint64(32)))
-                    place = np.searchsorted(keys[:-1], bag)
-                    order = np.lexsort((element, np.where(keys[place] == bag, counts[place], 0)))
-                    found.append(element[order[: len(bag) - least_shared(len(bag), OVERLAP) + 1]])
-                    sizes.append(len(bag))
-                    early.append(np.arange(len(found[-1])) <= len(bag) - least_shared(len(bag), 2 * OVERLAP / (1 + OVERLAP)))
-                each = [len(f) for f in found[1:]]
-                cols = [
-                    batch.column("node").take(pa.array(np.repeat(np.arange(len(each)), each))),
-                    pa.array(np.concatenate(found).view(np.int64)),
-                    pa.array(np.repeat(np.array(sizes, np.int32), each)),
-                    pa.array(np.concatenate([np.empty(0, bool), *early])),
-                ]
-                yield pa.RecordBatch.from_arrays(cols, ["node", "element", "size", "early"])
+        for batch in _blocks(batches, "bag"):
+            found, sizes, early = [np.empty(0, np.uint64)], [], []
+            for raw in batch.column("bag").to_pylist():
+                bag = np.frombuffer(raw, np.uint32)
+                again = (np.arange(len(bag)) - np.searchsorted(bag, bag)).astype(np.uint64)
+                element = mix(bag + (again << np.uint64(32)))
+                place = np.searchsorted(keys[:-1], bag)
+                order = np.lexsort((element, np.where(keys[place] == bag, counts[place], 0)))
+                found.append(element[order[: len(bag) - least_shared(len(bag), OVERLAP) + 1]])
+                sizes.append(len(bag))
+                early.append(np.arange(len(found[-1])) <= len(bag) - least_shared(len(bag), 2 * OVERLAP / (1 + OVERLAP)))
+            each = [len(f) for f in found[1:]]
+            cols = [
+                batch.column("node").take(pa.array(np.repeat(np.arange(len(each)), each))),
+                pa.array(np.concatenate(found).view(np.int64)),
+                pa.array(np.repeat(np.array(sizes, np.int32), each)),
+                pa.array(np.concatenate([np.empty(0, bool), *early])),
+            ]
+            yield pa.RecordBatch.from_arrays(cols, ["node", "element", "size", "early"])
 
     return run
 
@@ -310,8 +319,13 @@ def _classes(docs: DataFrame, work: str) -> DataFrame:
     other = {"sketch": sketches, "bag": bags}
 
     def beside(pairs: DataFrame, c: str) -> DataFrame:
-        left = other[c].select(F.col("node").alias("a"), c)
-        right = other[c].select(F.col("node").alias("b"), F.col(c).alias(f"{c}_b"))
+        rows = other[c]
+        if c == "bag":
+            # Bags are large, so only those of the pairs are moved; most documents have no near copy.
+            ends = tables.store(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), files)
+            rows = rows.join(F.broadcast(ends) if ends.count() <= BROADCAST_ROWS else ends, "node", "left_semi")
+        left = rows.select(F.col("node").alias("a"), c)
+        right = rows.select(F.col("node").alias("b"), F.col(c).alias(f"{c}_b"))
         return pairs.join(left, "a").coalesce(files).join(right, "b").coalesce(files)
 
     def joined(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -342,6 +356,9 @@ def _classes(docs: DataFrame, work: str) -> DataFrame:
 
     classes = tables.store(chosen.select("node").join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root")), files)
     missed = tables.store(_missed_pairs(bags, classes, tables, files))
+    # Documents that share no band with any other have not been sketched for the rounds above.
+    other["sketch"] = made.select("node", "sketch").join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    missed = tables.store(beside(missed, "sketch").mapInArrow(_agreeing, columns), files)
     classes = joined(classes, tables.store(beside(missed, "bag").mapInArrow(_verified, columns), files))
 
     known = chosen.join(classes, "node").select("digest", "first", "root")
