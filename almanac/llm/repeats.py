@@ -34,6 +34,8 @@ from almanac.sources.storage import ScratchTables, job_root
 from almanac.sources.tables import table_path
 
 LENGTH = 400
+#: Words from which on a passage counts as one.
+PASSAGE_WORDS = 51
 #: Bytes, or words, that a trigger's hash covers.  Half a string's length is the window whose smallest hash is the trigger.
 GRAM, WORD_GRAM = 12, 3
 #: Texts are hashed together in blocks of about this many bytes.
@@ -235,19 +237,24 @@ def remove_repeats(docs: DataFrame, work: str, length: int = LENGTH, words: int
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document is repeated elsewhere, and the digest of the rest."""
+    """How much of each document is repeated elsewhere, and the digest of the rest.
+
+    ``n_passage_words`` counts the words that lie in repeated passages of at least
+    ``PASSAGE_WORDS`` words.  Such a passage may be too short to be removed.
+    """
     docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
-    found = _with_spans(docs, job_root(spark, "repeats", folder), LENGTH)
+    found = _with_spans(docs, job_root(spark, "repeats", folder), LENGTH, PASSAGE_WORDS)
+    words = F.aggregate("_word_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [without_spans(t, s) for t, s in zip(batch.column("body").to_pylist(), batch.column("spans").to_pylist())]
             digests = pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())
             sizes = pa.array([len(k) for k in kept], pa.int64())
-            cols = [batch.column(c) for c in ("doc_id", "n_bytes", "n_spans")]
-            yield pa.RecordBatch.from_arrays([*cols, sizes, digests], ["doc_id", "n_bytes", "n_spans", "n_kept", "kept_sha256"])
+            names = ["doc_id", "n_bytes", "n_spans", "n_passage_words"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), sizes, digests], [*names, "n_kept", "kept_sha256"])
 
-    sizes = {"n_bytes": F.octet_length("_body").cast("long"), "n_spans": F.coalesce(F.size("_spans"), F.lit(0)).cast("long")}
-    rows = found.withColumns(sizes).select("doc_id", "n_bytes", "n_spans", F.col("_body").alias("body"), F.col("_spans").alias("spans"))
-    done = rows.mapInArrow(run, "doc_id long, n_bytes long, n_spans long, n_kept long, kept_sha256 string")
-    return done.select("doc_id", "n_bytes", (F.col("n_bytes") - F.col("n_kept")).alias("n_removed"), "n_spans", "kept_sha256")
+    sizes = {"n_bytes": F.octet_length("_body").cast("long"), "n_spans": F.coalesce(F.size("_spans"), F.lit(0)).cast("long"), "n_passage_words": F.coalesce(words, F.lit(0).cast("long"))}
+    rows = found.withColumns(sizes).select("doc_id", "n_bytes", "n_spans", "n_passage_words", F.col("_body").alias("body"), F.col("_spans").alias("spans"))
+    done = rows.mapInArrow(run, "doc_id long, n_bytes long, n_spans long, n_passage_words long, n_kept long, kept_sha256 string")
+    return done.select("doc_id", "n_bytes", (F.col("n_bytes") - F.col("n_kept")).alias("n_removed"), "n_spans", "kept_sha256", "n_passage_words")
