@@ -5,10 +5,9 @@ One tokenizer is a byte-level file of the ``tokenizers`` library (A), the other
 each ends at the same byte, the text is cut; what lies between two cuts is a group, such as
 two tokens of A against three of B.
 
-The spans that the libraries report give the first cuts: character offsets of A, surface
+The spans that the libraries report say where tokens end: character offsets of A, surface
 spans of B.  They say nothing inside a character, where A splits bytes and B falls back to
-single bytes, so stretches with several tokens on both sides are cut further by the bytes
-that the tokens decode to.
+single bytes; there the bytes that the tokens decode to take their place.
 
 Links are pairs of overlapping tokens.  How often two ids are linked in the whole corpus
 tells how well they correspond, and each document is scored by the links it has.
@@ -20,7 +19,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +26,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, processors
 
 from almanac.llm.tokens import encoder
 from almanac.sources.storage import ScratchTables, job_root
 from almanac.sources.tables import table_path
 
 #: Different chunks whose alignment one Python worker keeps (about 300 bytes each).
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 600_000
+#: Chunks that are encoded as one text.
+CHUNKS_AT_ONCE = 5000
 #: Characters of text whose documents are scored together.
 BLOCK_CHARS = 32_000_000
 #: Documents that leave a task together.
@@ -52,32 +52,33 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_OF = {chr(b): b for b in _PRINTABLE} | {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
-class _Bytes(dict):
-    """Bytes of tokens by id, decoded when first asked for."""
+def exact_ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Byte at which each token ends: as its span says, unless its neighbour's span ends there too.
 
-    def __init__(self, decode):
-        super().__init__()
-        self.decode = decode
-
-    def __missing__(self, token: int) -> bytes:
-        self[token] = found = self.decode(token)
-        return found
+    Such tokens share a character, and only the sizes of their decoded bytes tell them apart.
+    """
+    same = np.r_[False, spans[1:] == spans[:-1], False]
+    return np.where(same[1:] | same[:-1], np.cumsum(sizes), spans)
 
 
 class Aligner:
     """Aligns texts chunk by chunk and keeps what it has found for the chunks it has met."""
 
     def __init__(self, a_path: str, b_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.a = Tokenizer.from_file(a_path)
         self.a.no_truncation()
         self.a.no_padding()
         self.a.encode_special_tokens = True
+        self.a.post_processor = processors.ByteLevel(trim_offsets=False)  # spans keep their white space
         self.b = SentencePieceProcessor(model_file=b_path)
-        self.n_b = self.b.get_piece_size()
-        self.code = np.min_scalar_type(self.a.get_vocab_size() * self.n_b)
-        self.bytes_a = _Bytes(lambda i: bytes(_BYTE_OF[c] for c in self.a.id_to_token(i)))
-        self.bytes_b = _Bytes(self._piece)
+        n_a, self.n_b = self.a.get_vocab_size(), self.b.get_piece_size()
+        self.code = np.min_scalar_type(n_a * self.n_b)
+        self.bytes_a = [bytes(_BYTE_OF.get(c, 0) for c in self.a.id_to_token(i) or "") for i in range(n_a)]
+        self.bytes_b = [self._piece(i) for i in range(self.n_b)]
+        self.sizes_a, self.sizes_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
+        names = [str(i) for i in range(max(n_a, self.n_b))]
+        self.digits = np.array([len(n) for n in names])
+        self.written = {mark: np.array([f"{n}{mark}".encode() for n in names], f"S{self.digits[-1] + 1}") for mark in ",|;"}
         inner = any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(self.n_b))
         self.by_chunk = encoder(a_path).by_chunk and not inner
         self.known: dict[str, tuple[str, bytes, int] | None] = {}
@@ -86,61 +87,56 @@ class Aligner:
         piece = self.b.id_to_piece(token)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(token) else piece.replace("▁", " ").encode()
 
-    def groups(self, text: str, a, b) -> list[tuple[list[int], list[int], list[tuple[int, int]]]] | None:
-        """Ids of A, ids of B and links of every group; None if the tokens do not spell the text.
+    def learn(self, chunks: list[str]) -> None:
+        """Aligns ``chunks``, which may stand in one text with single spaces between them.
 
-        ``a`` and ``b`` are the encodings that the two libraries give for " " + ``text`` and ``text``.
+        Keeps for each its groups as text, its links as codes, and both numbers of tokens in
+        one; None if its tokens do not spell it.
         """
-        ids_a, ids_b = a.ids, [p.id for p in b.pieces]
-        text = f" {text}"
-        data = text.encode()
-        if b"".join(map(self.bytes_a.__getitem__, ids_a)) != data or b"".join(map(self.bytes_b.__getitem__, ids_b)) != data:
-            return None
-        at = range(len(data) + 1) if len(data) == len(text) else list(accumulate((len(c.encode()) for c in text), initial=0))
-        # Of the tokens that share a character, only the last ends with it; B gives its span to that one alone.
-        ends_a = {at[end]: k for k, (_, end) in enumerate(a.offsets, 1)}
-        ends_b = {p.end + 1: k for k, p in enumerate(b.pieces, 1) if p.end > p.begin}
-        found, i, j = [], 0, 0
-        for end in sorted(ends_a.keys() & ends_b.keys()):
-            found += self._refined(ids_a[i : ends_a[end]], ids_b[j : ends_b[end]])
-            i, j = ends_a[end], ends_b[end]
-        return found
-
-    def _refined(self, a: list[int], b: list[int]) -> list[tuple[list[int], list[int], list[tuple[int, int]]]]:
-        """The groups of a stretch, cut wherever the decoded bytes of both sides end together."""
-        if len(a) == 1 or len(b) == 1:
-            return [(a, b, [(x, y) for x in a for y in b])]
-        found, i, j, first_a, first_b, links = [], 0, 0, 0, 0, []
-        end_a, end_b = len(self.bytes_a[a[0]]), len(self.bytes_b[b[0]])
-        while True:
-            links.append((a[i], b[j]))
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                found.append((a[first_a:i], b[first_b:j], links))
-                if i == len(a):
-                    return found
-                first_a, first_b, links = i, j, []
-            if step_a:
-                end_a += len(self.bytes_a[a[i]])
-            if step_b:
-                end_b += len(self.bytes_b[b[j]])
-
-    def learn(self, chunks: list[str]) -> None:
-        """Aligns ``chunks``: their groups as text, their links as codes, and both numbers of tokens in one."""
-        if len(self.known) > KEPT_CHUNKS:
-            self.known.clear()
-        for at in range(0, len(chunks), 5000):
-            part = chunks[at : at + 5000]
-            a = self.a.encode_batch([f" {c}" for c in part], add_special_tokens=False)
-            for chunk, x, y in zip(part, a, self.b.encode(part, return_type="proto", num_threads=1)):
-                groups = self.groups(chunk, x, y)
-                if groups is None:
-                    self.known[chunk] = None
-                    continue
-                written = ";".join([f"{','.join(map(str, g[0]))}|{','.join(map(str, g[1]))}" for g in groups])
-                links = np.array([i * self.n_b + j for g in groups for i, j in g[2]], self.code)
-                self.known[chunk] = written, links.tobytes(), len(x.ids) + (len(y.pieces) << 32)
+        text = " ".join(chunks)
+        data = f" {text}".encode()
+        a, b = self.a.encode(f" {text}", add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
+        list_b = [p.id for p in b]
+        if b"".join(map(self.bytes_a.__getitem__, a.ids)) != data or b"".join(map(self.bytes_b.__getitem__, list_b)) != data:
+            if len(chunks) == 1:
+                self.known[text] = None
+            else:
+                self.learn(chunks[: len(chunks) // 2])
+                self.learn(chunks[len(chunks) // 2 :])
+            return
+        ids_a, ids_b = np.array(a.ids), np.array(list_b)
+        # A counts characters; first bytes of characters are those that do not continue one.
+        firsts = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))
+        ends_a = exact_ends(firsts[np.array(a.offsets)[:, 1]], self.sizes_a[ids_a])
+        ends_b = exact_ends(np.array([p.end for p in b]) + 1, self.sizes_b[ids_b])
+
+        # Between two neighbouring ends of any token lies one token of each side: a link.
+        ends = np.union1d(ends_a, ends_b)
+        in_a, in_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        links = (ids_a[in_a] * self.n_b + ids_b[in_b]).astype(self.code)
+        cuts = ends[(ends_a[in_a] == ends) & (ends_b[in_b] == ends)]
+
+        # The tokens in the order in which the groups name them, each with the mark that follows it.
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        held_a, held_b = np.bincount(group_a), np.bincount(group_b)
+        place_a = np.arange(len(ids_a)) + (np.cumsum(held_b) - held_b)[group_a]
+        place_b = np.arange(len(ids_b)) + np.cumsum(held_a)[group_b]
+        named, size = np.empty(len(ids_a) + len(ids_b), self.written[","].dtype), np.empty(len(ids_a) + len(ids_b), np.int64)
+        for ids, place, group, mark in ((ids_a, place_a, group_a, "|"), (ids_b, place_b, group_b, ";")):
+            last = np.append(group[1:] != group[:-1], True)
+            named[place] = np.where(last, self.written[mark][ids], self.written[","][ids])
+            size[place] = self.digits[ids] + 1
+        groups, packed = named.tobytes().translate(None, b"\0").decode(), links.tobytes()
+
+        stops = np.cumsum([len(c.encode()) + 1 for c in chunks])
+        n_a, n_b = np.searchsorted(ends_a, stops) + 1, np.searchsorted(ends_b, stops) + 1
+        text_stops = np.cumsum(size)[place_b[n_b - 1]].tolist()
+        link_stops = ((np.searchsorted(ends, stops) + 1) * self.code.itemsize).tolist()
+        tokens = (np.diff(n_a, prepend=0) + (np.diff(n_b, prepend=0) << 32)).tolist()
+        t = k = 0
+        for chunk, text_stop, link_stop, both in zip(chunks, text_stops, link_stops, tokens):
+            self.known[chunk] = groups[t : text_stop - 1], packed[k:link_stop], both
+            t, k = text_stop, link_stop
 
     def align(self, texts: list[str | None]) -> list[tuple[str, np.ndarray, int, int]]:
         """Groups, link codes and numbers of tokens of A and B for each text; empty ones if a text has no tokens."""
@@ -148,7 +144,13 @@ class Aligner:
         met = {c for chunks in split for c in chunks}
         if len(self.known) + len(met) > KEPT_CHUNKS:
             self.known.clear()
-        self.learn([c for c in met if c not in self.known])
+        fresh = [c for c in met if c not in self.known]
+        together = [c for c in fresh if self.by_chunk and not c[0].isspace() and not c[-1].isspace()]
+        for at in range(0, len(together), CHUNKS_AT_ONCE):
+            self.learn(together[at : at + CHUNKS_AT_ONCE])
+        for chunk in fresh:
+            if chunk not in self.known:
+                self.learn([chunk])
         rows = []
         for chunks in split:
             cells = [self.known[c] for c in chunks]
