@@ -39,14 +39,15 @@ from almanac.sources.tables import table_path
 BLOCK_LINES = 3000
 #: Size from which on a task begins another WARC file.
 FILE_BYTES = 1_000_000_000
-#: Stretch of a WARC file whose records one task reads, in bytes.
-READ_BYTES = 64_000_000
+#: Stretch of a WARC file whose records are read in one go, in bytes.
+READ_BYTES = 16_000_000
 
 RECORD_ID = "urn:capture:"
 GZIP = 31  # zlib's name for gzip members
 ORIGIN = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)(:[0-9]*)?"
 
 PLACE = "file string, start long, size long"
+SHARD = "first_key string, blocks string, directory string, bytes long"
 CAPTURE = "id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
@@ -156,7 +157,7 @@ def _write_index(folder: str, block_lines: int):
     """Writes the sorted captures of a task as blocks, and their directory beside them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, out, lines, directory, at = "", None, [], [], 0
+        name, out, lines, directory, at, total = "", None, [], [], 0, 0
 
         def flush() -> None:
             nonlocal at
@@ -172,6 +173,7 @@ def _write_index(folder: str, block_lines: int):
                 if out is None:
                     name, out = _new_file(folder, "index.gz")
                 lines.append(line)
+                total += line[3]
                 if len(lines) == block_lines:
                     flush()
         if out is None:
@@ -182,7 +184,7 @@ def _write_index(folder: str, block_lines: int):
         listed, out = _new_file(folder, "directory")
         out.write("\n".join(map(json.dumps, directory)).encode())
         out.close()
-        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (directory[0][0], name, listed)], ["first_key", "blocks", "directory"])
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (directory[0][0], name, listed, total)], ["first_key", "blocks", "directory", "bytes"])
 
     return run
 
@@ -212,7 +214,7 @@ def write_archive(
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = tables.store(marked.mapInArrow(_write_records(f"{root}/records", date, file_bytes), f"key string, {PLACE}"))
     ordered = captures.repartitionByRange("key", "file", "start").sortWithinPartitions("key", "file", "start")
-    shards = ordered.mapInArrow(_write_index(f"{root}/index", block_lines), "first_key string, blocks string, directory string")
+    shards = ordered.mapInArrow(_write_index(f"{root}/index", block_lines), SHARD)
     shards.write.parquet(f"{root}/shards")
     tables.drop()
     return root
@@ -232,7 +234,7 @@ def _around(first_keys: list[str], key: str) -> range:
     return range(max(0, bisect_left(first_keys, key) - 1), bisect_right(first_keys, key))
 
 
-def _find_blocks(shards: list[tuple[str, str, str]]):
+def _find_blocks(shards: list[tuple[str, str, str, int]]):
     first_keys = [s[0] for s in shards]
 
     def places(keys: list[str]) -> Iterator[tuple[str, str, int, int]]:
@@ -300,13 +302,15 @@ def read_captures(urls: DataFrame, archive: str) -> DataFrame:
     """
     spark = urls.sparkSession
     # One row for each file of the index, of which there are as many as tasks that wrote it.
-    shards = sorted(tuple(r) for r in spark.read.schema("first_key string, blocks string, directory string").parquet(f"{archive}/shards").collect())
+    shards = sorted(tuple(r) for r in spark.read.schema(SHARD).parquet(f"{archive}/shards").collect())
     keys = urls.select(url_key(F.col("url")).alias("key")).distinct()
     blocks = keys.mapInArrow(_find_blocks(shards), f"key string, {PLACE}")
-    blocks = blocks.repartition("file", "start").sortWithinPartitions("file", "start", "key")
+    # Places are small however much lies behind them, so the archive's size sets the number of tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, sum(s[3] for s in shards) // READ_BYTES)
+    blocks = blocks.repartition(tasks, "file", "start").sortWithinPartitions("file", "start", "key")
     places = blocks.mapInArrow(_find_captures, PLACE)
     stretch = F.floor(F.col("start") / READ_BYTES)
-    places = places.repartition("file", stretch).sortWithinPartitions("file", "start")
+    places = places.repartition(tasks, "file", stretch).sortWithinPartitions("file", "start")
     return places.mapInArrow(_read_records, f"{CAPTURE}, payload binary")
 
 
