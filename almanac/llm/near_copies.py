@@ -47,7 +47,7 @@ LEADERS = 4
 COMMON_BAGS, COMMON_SHINGLES = 8, 50_000
 PAIR = ["a", "b", "root_a", "root_b"]
 #: Documents, and about so many bytes of them, that are worked on together.
-BLOCK_DOCS, BLOCK_BYTES = 1000, 3_000_000
+BLOCK_DOCS, BLOCK_BYTES = 1000, 1_500_000
 #: Documents whose rows one file of a work table holds, unless that leaves cores idle.
 FILE_DOCS = 20_000
 
