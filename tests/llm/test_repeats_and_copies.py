@@ -155,20 +155,18 @@ def test_columns_with_the_names_of_work_columns_stay(spark, tmp_path):
 
 
 def test_report_of_every_document(spark, tmp_path):
-    """Against a table of all strings of 400 bytes, and of all passages of 51 words."""
+    """Against a table of all strings of 400 bytes."""
     rng = random.Random(11)
     text = ["".join(rng.choices("abcdefgh  ", k=n)) for n in (900, 700, 330)]
     short = " ".join("".join(rng.choices("xyz", k=4)) for _ in range(55))
     texts = [None, "", text[0], f"{text[1]} {text[0][100:640]}", f"é{text[2]}{text[2]}", short, f"before {short}", text[1][:450], text[2] + text[2]]
     docs = [(i, t) for i, t in enumerate(texts)] + [(None, text[0][:500])]
     spark.createDataFrame(docs, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    data, words = [(t or "").encode() for _, t in docs], [(t or "").split() for _, t in docs]
+    data = [(t or "").encode() for _, t in docs]
     strings = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
-    passages = Counter(tuple(w[i : i + 51]) for w in words for i in range(len(w) - 50))
     found = {r.doc_id: tuple(r)[1:] for r in document_repeats(spark, str(tmp_path)).collect()}
-    for (i, _), d, w in zip(docs, data, words):
+    for (i, _), d in zip(docs, data):
         gone = {k for s in range(len(d) - 399) if strings[d[s : s + 400]] > 1 for k in range(s, s + 400)}
         spans = sum(k - 1 not in gone for k in gone)
         kept = hashlib.sha256(bytes(b for k, b in enumerate(d) if k not in gone)).hexdigest()
-        inside = {k for s in range(len(w) - 50) if passages[tuple(w[s : s + 51])] > 1 for k in range(s, s + 51)}
-        assert found[i] == (len(d), len(gone), spans, kept, len(inside)), i
+        assert found[i] == (len(d), len(gone), spans, kept), i
