@@ -146,27 +146,24 @@ def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Recor
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band keys and one byte per signature component; texts without words have no bands."""
+    """Band keys, one byte per signature component, and the bag: sorted 32-bit shingle hashes, repeated as often as they occur.
+
+    Texts without words have no bands.
+    """
     for batch in _blocks(batches, "body"):
         n = batch.num_rows
-        bits = signatures(*shingle_bags(batch.column("body").to_pylist()), n)
+        text, shingle, count = shingle_bags(batch.column("body").to_pylist())
+        bits = signatures(text, shingle, count, n)
         used = np.isfinite(bits[:, 0])
         bits = mix(bits.view(np.uint64) + np.arange(COMPONENTS, dtype=np.uint64) * _STEP)
         bands = mix(bits.reshape(n, BANDS, BAND_ROWS).sum(axis=2, dtype=np.uint64))[used].view(np.int64)
         ends = np.r_[0, np.cumsum(used * BANDS)]
         sketch = [row.tobytes() for row in (bits & np.uint64(255)).astype(np.uint8)]
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands.ravel()))
-        cols = [*(batch.column(c) for c in ("id", "node", "digest")), lists, pa.array(sketch, pa.binary())]
-        yield pa.RecordBatch.from_arrays(cols, ["id", "node", "digest", "bands", "sketch"])
-
-
-def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted 32-bit shingle hashes of each text, repeated as often as they occur."""
-    for batch in _blocks(batches, "body"):
-        text, shingle, count = shingle_bags(batch.column("body").to_pylist())
-        each = np.split(np.repeat(shingle >> np.uint64(32), count).astype(np.uint32), np.cumsum(np.bincount(text, count, batch.num_rows)).astype(int)[:-1])
+        each = np.split(np.repeat(shingle >> np.uint64(32), count).astype(np.uint32), np.cumsum(np.bincount(text, count, n)).astype(int)[:-1])
         bags = pa.array([b.tobytes() for b in each], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("node"), bags], ["node", "bag"])
+        cols = [*(batch.column(c) for c in ("id", "key", "node", "digest")), lists, pa.array(sketch, pa.binary()), bags]
+        yield pa.RecordBatch.from_arrays(cols, ["id", "key", "node", "digest", "bands", "sketch", "bag"])
 
 
 def overlap(a: bytes, b: bytes) -> float:
@@ -196,7 +193,7 @@ def _rarest(common: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iter
     """Makes the first shingles of each bag, one of which every near copy shares.
 
     Any fixed order gives all near copies; with the ``common`` shingles last, few others
-    meet.  Of two near copies, the smaller bag shares one that is also ``early``.
+    meet.  ``place`` counts the shingles of the bag that come before.
     """
     keys = np.array(sorted(common), np.uint32)
     counts = np.array([common[k] for k in keys.tolist()] + [0], np.int64)
@@ -204,7 +201,7 @@ def _rarest(common: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _blocks(batches, "bag"):
-            found, sizes, early = [np.empty(0, np.uint64)], [], []
+            found, sizes = [np.empty(0, np.uint64)], []
             for raw in batch.column("bag").to_pylist():
                 bag = np.frombuffer(raw, np.uint32)
                 again = (np.arange(len(bag)) - np.searchsorted(bag, bag)).astype(np.uint64)
@@ -213,30 +210,40 @@ def _rarest(common: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 order = np.lexsort((element, np.where(keys[place] == bag, counts[place], 0)))
                 found.append(element[order[: len(bag) - least_shared(len(bag), OVERLAP) + 1]])
                 sizes.append(len(bag))
-                early.append(np.arange(len(found[-1])) <= len(bag) - least_shared(len(bag), 2 * OVERLAP / (1 + OVERLAP)))
             each = [len(f) for f in found[1:]]
             cols = [
                 batch.column("node").take(pa.array(np.repeat(np.arange(len(each)), each))),
                 pa.array(np.concatenate(found).view(np.int64)),
                 pa.array(np.repeat(np.array(sizes, np.int32), each)),
-                pa.array(np.concatenate([np.empty(0, bool), *early])),
+                pa.array(np.concatenate([np.empty(0, np.int32), *(np.arange(n, dtype=np.int32) for n in each)])),
             ]
-            yield pa.RecordBatch.from_arrays(cols, ["node", "element", "size", "early"])
+            yield pa.RecordBatch.from_arrays(cols, ["node", "element", "size", "place"])
 
     return run
 
 
 def _missed_pairs(bags: DataFrame, classes: DataFrame, tables: ScratchTables, files: int) -> DataFrame:
-    """All pairs (``PAIR``) of different classes whose bags can overlap by ``OVERLAP``."""
+    """All pairs (``PAIR``) of different classes whose bags can overlap by ``OVERLAP``.
+
+    Two bags share nothing before the first shingle that they have in common, so at most
+    what each has left from there on.  In a family of edited copies, where the edits are the
+    rarest shingles and come first, that rules out most pairs that are no near copies.
+    """
     counts = bags.select("bag").mapInArrow(_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     common = {r.shingle: r.n for r in counts.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect()}
-    first = tables.store(bags.mapInArrow(_rarest(common), "node long, element long, size int, early boolean").join(classes, "node"), files)
+    first = tables.store(bags.mapInArrow(_rarest(common), "node long, element long, size int, place int").join(classes, "node"), files)
+    # Of two near copies, the smaller bag has so many shingles left after the first that both hold.
+    share = OVERLAP / (1 + OVERLAP)
+    early = F.expr(f"size - place >= {2 * share} * size - 1e-6")
     # Shingles whose documents are all in one class have nothing left to compare.
-    ends = first.groupBy("element").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("early").alias("early"))
+    ends = first.groupBy("element").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(early).alias("early"))
     open_ = tables.store(ends.where("early and low <> high").select("element"), files)
     first = tables.store(first.join(open_, "element", "left_semi"), files)
-    small, large = first.where("early").alias("x"), first.alias("y")
-    fits = F.expr(f"x.root <> y.root and (x.size < y.size or (x.size = y.size and x.node < y.node)) and x.size >= {OVERLAP} * y.size - 1e-6")
+    small, large = first.where(early).alias("x"), first.alias("y")
+    fits = F.expr(
+        "x.root <> y.root and (x.size < y.size or (x.size = y.size and x.node < y.node))"
+        f" and least(x.size - x.place, y.size - y.place) >= {share} * (x.size + y.size) - 1e-6"
+    )
     pairs = small.join(large, (F.col("x.element") == F.col("y.element")) & fits)
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")).distinct()
 
@@ -298,23 +305,23 @@ def _classes(docs: DataFrame, work: str) -> DataFrame:
     spark = docs.sparkSession
     tables = ScratchTables(spark, work)
     body = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), _row_key().alias("node"), F.unhex(F.md5(body)).alias("digest"), body.alias("body"))
+    # Rows are numbered, and the numbers stored at once, so that repeated rows stay apart.
+    number = F.monotonically_increasing_id().alias("node")
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), _row_key().alias("key"), number, F.unhex(F.md5(body)).alias("digest"), body.alias("body"))
 
-    made = rows.mapInArrow(_sketch, "id long, node long, digest binary, bands array<long>, sketch binary")
-    made = tables.store(made)
+    made = tables.store(rows.mapInArrow(_sketch, "id long, key long, node long, digest binary, bands array<long>, sketch binary, bag binary"))
     files = max(2 * spark.sparkContext.defaultParallelism, made.count() // FILE_DOCS)
     # One document stands for all with the same text.
-    first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "node")).alias("first")
+    first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", F.col("key").alias("node"))).alias("first")
     chosen = tables.store(made.groupBy("digest").agg(F.min("node").alias("node"), first), files)
-    # Rows that agree in id and text have one key and count once.
-    members = made.select("node", "bands").join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    members = made.select("node", "bands").join(chosen.select("node"), "node", "left_semi")
     buckets = members.select("node", F.explode("bands").alias("band"))
     # Keys are stored before they are joined, so that Spark can split very large buckets.
     shared = tables.store(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), files)
     buckets = tables.store(buckets.join(shared, "band", "left_semi"), files)
     met = buckets.select("node").distinct()
-    sketches = tables.store(made.select("node", "sketch").join(met, "node", "left_semi").distinct(), files)
-    bags = tables.store(rows.select("node", "body").join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"]).coalesce(files).mapInArrow(_bags, "node long, bag binary"), files)
+    sketches = tables.store(made.select("node", "sketch").join(met, "node", "left_semi"), files)
+    bags = made.select("node", "bag")
 
     other = {"sketch": sketches, "bag": bags}
 
@@ -356,16 +363,16 @@ def _classes(docs: DataFrame, work: str) -> DataFrame:
 
     classes = tables.store(chosen.select("node").join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root")), files)
     missed = tables.store(_missed_pairs(bags, classes, tables, files))
-    # Documents that share no band with any other have not been sketched for the rounds above.
-    other["sketch"] = made.select("node", "sketch").join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    # Documents that share no band with any other are not among the sketches of the rounds above.
+    other["sketch"] = made.select("node", "sketch")
     missed = tables.store(beside(missed, "sketch").mapInArrow(_agreeing, columns), files)
     classes = joined(classes, tables.store(beside(missed, "bag").mapInArrow(_verified, columns), files))
 
     known = chosen.join(classes, "node").select("digest", "first", "root")
     names = known.groupBy("root").agg(F.min("first").alias("first"))
     # The text's digest is read from the signatures, so the result does not hash texts again.
-    found = made.select("node", "digest").join(known.select("digest", "root").join(names, "root").select("digest", "first"), "digest")
-    found = tables.store(found.groupBy("node").agg(F.min("first").alias("first")), files)
+    found = made.select("key", "digest").join(known.select("digest", "root").join(names, "root").select("digest", "first"), "digest")
+    found = tables.store(found.groupBy(F.col("key").alias("node")).agg(F.min("first").alias("first")), files)
     tables.drop(keep=1)
     return found
 
