@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from almanac.plans import categories, changes, history, index, pages, readership, records, traffic, widgets
+from almanac.plans import categories, changes, history, index, pages, readership, records, serving, traffic, widgets
 from compare_rows import assert_same
 
 CASES = [
@@ -73,6 +73,8 @@ CASES = [
     (pages.term_archive_pages, pages.TERM_ARCHIVE_PAGES_SQL),
     (pages.changed_archive_pages, pages.CHANGED_ARCHIVE_PAGES_SQL),
     (pages.static_archive_pages, pages.STATIC_ARCHIVE_PAGES_SQL),
+    (serving.media_archive_links, serving.MEDIA_ARCHIVE_LINKS_SQL),
+    (serving.archive_cache_warm_list, serving.ARCHIVE_CACHE_WARM_LIST_SQL),
 ]
 
 
