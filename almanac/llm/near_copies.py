@@ -166,7 +166,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(cols, ["id", "key", "node", "digest", "bands", "sketch", "bag"])
 
 
-def overlap(a: bytes, b: bytes) -> float:
+def overlap(a: bytes | pa.Buffer, b: bytes | pa.Buffer) -> float:
     """Shared over all shingle occurrences of two bags; 1 for two empty ones."""
     x, y = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
     (u, n), (v, m) = np.unique(x, return_counts=True), np.unique(y, return_counts=True)
@@ -258,8 +258,9 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose bags overlap by ``OVERLAP``."""
     for batch in batches:
-        pairs = zip(batch.column("bag").to_pylist(), batch.column("bag_b").to_pylist())
-        yield batch.select(PAIR).filter(pa.array([overlap(a, b) >= OVERLAP for a, b in pairs], pa.bool_()))
+        # Bags are read in place: a batch repeats them for every pair.
+        pairs = zip(batch.column("bag"), batch.column("bag_b"))
+        yield batch.select(PAIR).filter(pa.array([overlap(a.as_buffer(), b.as_buffer()) >= OVERLAP for a, b in pairs], pa.bool_()))
 
 
 def connect(links: DataFrame, tables: ScratchTables, files: int | None = None) -> DataFrame:
