@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.dates import period_end, period_start
+from almanac.functions.dates import period_start
 from almanac.operators.filters import period_bounds, published
 from almanac.operators.listings import by_date_order
 from almanac.operators.positions import broadcast_if_small, with_positions
@@ -52,20 +52,19 @@ def number_pages(
     ``only``, a table of archive keys (``ARCHIVE`` and ``by``), restricts the work to those
     archives; the restriction comes before ranking, so others are never sorted.
     """
-    groups, keys = ["post_type", *by], [*ARCHIVE, *by]
+    keys = [*ARCHIVE, *by]
     dated = records.where(F.col("post_date").isNotNull()).select("id", "post_type", "post_date", *by, *keep)
     if only is not None:
-        span = F.sequence(F.col("period_start"), F.date_sub(period_end("grain", "period_start"), 1))
-        days = only.select(*groups, F.explode(span).alias("__day")).distinct()
-        dated = dated.withColumn("__day", F.to_date("post_date")).join(days, [*groups, "__day"], "left_semi").drop("__day")
-    # One order serves all grains: a period's records follow each other in the order of their type.
-    placed = with_positions(dated, by_date_order(), by=groups, name="__place")
-    periods = dated_periods(placed, grains)
-    if only is not None:
-        periods = periods.join(only.select(*keys), keys, "left_semi")
-    first = periods.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg((F.min("__place") - 1).alias("__before"))
-    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
-    ranked = periods.join(broadcast_if_small(first), same).withColumn("rank", (F.col("__place") - F.col("__before")).cast("int"))
+        # Archives are matched by their keys; a table of all days that they cover would be hundreds of times larger.
+        asked = broadcast_if_small(only.select(*keys).distinct())
+        periods = dated_periods(dated, grains).join(asked, keys, "left_semi")
+        ranked = with_positions(periods, by_date_order(), by=keys, name="rank")
+    else:
+        # One order serves all grains: a period's records follow each other in the order of their type.
+        periods = dated_periods(with_positions(dated, by_date_order(), by=["post_type", *by], name="__place"), grains)
+        first = periods.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg((F.min("__place") - 1).alias("__before"))
+        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+        ranked = periods.join(broadcast_if_small(first), same).withColumn("rank", (F.col("__place") - F.col("__before")).cast("int"))
     page = (F.floor((F.col("rank") - 1) / settings.page_size) + 1).cast("int").alias("page")
     return ranked.select("id", "grain", "post_type", "period_start", "post_date", *by, *keep, "rank", page)
 

@@ -28,19 +28,19 @@ from almanac.sources.storage import ensure_checkpoint_dir
 
 _PID = "__pos_partition"
 _LOCAL = "__pos_local"
-#: Rows up to which a table of narrow keys is broadcast (some tens of megabytes).
+#: Rows up to which a table of one column of keys is broadcast (some tens of megabytes).
 BROADCAST_ROWS = 500_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df``, computed once and marked for broadcast if it has at most ``rows`` rows.
+def broadcast_if_small(df: DataFrame, values: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, computed once and marked for broadcast if it has at most ``values`` values, rows times columns.
 
     For aggregated tables whose size Spark cannot know before it runs them.
     """
     ensure_checkpoint_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= rows else stored
+    return F.broadcast(stored) if stored.count() * len(stored.columns) <= values else stored
 
 
 def small_positions(df: DataFrame, order: list[Column], by: list[str] | None = None, name: str = "pos") -> DataFrame:

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from almanac.api import archive
+from almanac.operators import paging
 from almanac.plans.categories import covered_terms
 from almanac.plans.history import index_at
 from almanac.plans.index import archive_index
@@ -62,6 +63,17 @@ def test_changed_pages_follow_a_shift_by_one_record(spark):
     assert {r.change for r in changed_pages(before, before.limit(0), spark.range(30)).collect()} == {"gone"}
 
 
+def test_archives_asked_for_are_ranked_without_a_table_of_their_days(spark, monkeypatch, capsys):
+    place = paging.with_positions
+    monkeypatch.setattr(paging, "with_positions", lambda df, *args, **kwargs: (df.explain(True), place(df, *args, **kwargs))[1])
+    keys = [("book", "year", dt.date(2014, 1, 1)), ("book", "day", dt.date(2014, 6, 2)), ("post", "year", dt.date(2014, 1, 1))]
+    only = spark.createDataFrame([*keys, keys[0]], "post_type string, grain string, period_start date")
+    rows = paging.number_pages(_posts(spark, range(45)), only=only).collect()
+    assert "explode" in (plan := capsys.readouterr().out) and "sequence" not in plan
+    want = {("year", i, 45 - i, (44 - i) // 10 + 1) for i in range(45)} | {("day", i, 40 - i, (39 - i) // 10 + 1) for i in range(20, 40)}
+    assert len(rows) == len(want) and {(r.grain, r.id, r.rank, r.page) for r in rows} == want
+
+
 def test_terms_that_share_a_slug_give_a_record_once(spark):
     terms = spark.createDataFrame([(1, "category", "a"), (2, "category", "a"), (3, "post_tag", "a")], "term_id long, taxonomy string, slug string")
     links = spark.createDataFrame([(7, 1), (7, 2), (7, 2), (7, 3), (8, 2), (9, 4)], "post_id long, term_id long")
