@@ -231,10 +231,15 @@ def _missed_pairs(bags: DataFrame, classes: DataFrame, tables: ScratchTables, fi
     """
     counts = bags.select("bag").mapInArrow(_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     common = {r.shingle: r.n for r in counts.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect()}
-    first = tables.store(bags.mapInArrow(_rarest(common), "node long, element long, size int, place int").join(classes, "node"), files)
     # Of two near copies, the smaller bag has so many shingles left after the first that both hold.
     share = OVERLAP / (1 + OVERLAP)
     early = F.expr(f"size - place >= {2 * share} * size - 1e-6")
+    every = bags.mapInArrow(_rarest(common), "node long, element long, size int, place int")
+    # Most shingles are in one document only.  They are left out before anything is joined or stored.
+    met = every.groupBy("element").agg(F.count("*").alias("n"), F.max(early).alias("early"))
+    met = tables.store(met.where("early and n > 1").select("element"), files)
+    met = F.broadcast(met) if met.count() <= BROADCAST_ROWS else met
+    first = tables.store(tables.store(every.join(met, "element", "left_semi"), files).join(classes, "node"), files)
     # Shingles whose documents are all in one class have nothing left to compare.
     ends = first.groupBy("element").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(early).alias("early"))
     open_ = tables.store(ends.where("early and low <> high").select("element"), files)

@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from almanac.llm.near_copies import COMPONENTS, drop_near_copies, near_copy_classes, shingle_bags, signatures
 from almanac.llm.repeats import document_repeats, phrases, remove_repeats, repeated_spans
+from almanac.sources.storage import ScratchTables
 
 RNG = random.Random(3)
 WORDS = ["".join(RNG.choices("abcdeéß", k=RNG.randint(2, 8))) for _ in range(400)]
@@ -121,6 +122,23 @@ def test_large_family_of_copies_that_overlap_just_enough(documents, tmp_path):
     assert [r.class_id for r in sorted(near_copy_classes(documents(texts), str(tmp_path)).collect())] == want
 
 
+def test_shingles_of_one_document_are_not_stored(documents, tmp_path, monkeypatch):
+    store, rows = ScratchTables.store, []
+
+    def counted(self, df, files=None):
+        stored = store(self, df, files)
+        if "element" in stored.columns:
+            rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(ScratchTables, "store", counted)
+    # Made-up texts: two near copies among others that share nothing.
+    texts = [" ".join(f"w{i}x{k}" for k in range(200)) for i in range(20)]
+    classes = near_copy_classes(documents([*texts, f"{texts[3]} more"]), str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in classes) == [*((i, i) for i in range(20)), (20, 3)]
+    assert rows and max(rows) <= 2 * 41
+
+
 def test_null_ids_and_repeated_rows_leave_one_of_each_class(spark, tmp_path):
     shared, *alone = (prose(100) for _ in range(12))
     rows = [(7, shared), (9, f"{shared} end"), (None, shared), *[(None, t) for t in alone[:8]], *[(3, alone[8])] * 3, (4, alone[9]), (4, alone[10])]
