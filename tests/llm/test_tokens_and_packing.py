@@ -9,9 +9,11 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from almanac.llm import tokens
 from almanac.llm.packing import Capacity, best_fit, pack_documents
 from almanac.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from almanac.llm.token_counts import count_tokens
+from almanac.llm.tokens import TokenEncoder
 
 TEXTS = [
     None, "", " ", "plain words here", "  two  spaces \n\n lines\t", "a <|endoftext|> b<|endoftext|>", "naïve café 東京 😀", "x\x1cy z",
@@ -30,6 +32,34 @@ def test_counts_equal_the_library(documents, tokenizers_dir, tmp_path):
     assert count_tokens(documents(TEXTS).limit(0), path, str(tmp_path)).count() == 0
 
 
+def test_ids_are_made_without_places_in_the_text(tokenizers_dir):
+    enc = TokenEncoder(os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
+    library, calls = enc.tokenizer, []
+
+    class OnlyIds:
+        def encode_batch_fast(self, texts, **kwargs):
+            calls.extend(texts)
+            return library.encode_batch_fast(texts, **kwargs)
+
+    enc.tokenizer = OnlyIds()
+    for text in TEXTS:
+        assert np.frombuffer(enc.encode(text or ""), np.uint32).tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert calls.count(" word") == 1
+    # A word is looked up once, whatever marks or lines come after it.
+    calls.clear()
+    for text in ("so zyxa, zyxa.\nThen zyxa", "so zyxa!? zyxa's zyxa,b zyxa.\n\n\tThen zyxa\n,x zyxaé², zyxa٣. zyxa"):
+        assert np.frombuffer(enc.encode(text), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert calls.count(" zyxa") == 1 and " zyxa," not in calls
+
+
+def test_words_beyond_those_kept_have_the_same_ids(tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_CHUNKS", 3)
+    enc = TokenEncoder(os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
+    for text in ("a bcd efg hij klm, bcd nop qrs. tuv efg", "x efg nop wxy é zab cde", *filter(None, TEXTS)):
+        assert np.frombuffer(enc.encode(text), np.uint32).tolist() == enc.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(enc) <= 3
+
+
 def test_counts_of_a_lower_casing_tokenizer(documents, tokenizers_dir, tmp_path):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
