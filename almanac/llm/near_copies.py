@@ -8,14 +8,15 @@ least 0.8, and near copies of near copies fall into one class.
    to their overlap.  The components are first points of Poisson processes over the
    bag's discretised weights, so repeated shingles count as often as they occur.
 2. Components are joined into bands, and documents that share a band meet in a bucket.
-   They are compared with one leader of the bucket, never pair by pair.
+   They are compared with leaders of their buckets, never pair by pair: in each round, a
+   document meets the one leader of another class with which it shares the most buckets.
 3. Signatures rule out most pairs; the bags themselves decide the rest.
 4. Verified links are contracted into classes.  Buckets that still hold several classes
-   are compared again with other leaders until a round finds no new link.
-5. Links that leaders missed are found by their shingles.  Put in one order, rare ones
+   are compared again with other leaders until a round finds hardly any new link.
+5. All links that leaders missed are found by their shingles.  Put in one order, rare ones
    first, two near copies share one of the first fifth of their bags.  Documents of
-   different classes that do are compared, each pair once: signatures first, as above, which
-   rule out a pair with an overlap of 0.8 once in some millions, then bags.
+   different classes that do, and whose other first shingles do not rule it out, are
+   compared by their bags, each pair once.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.llm.rolling import ByteHashes, mix
@@ -41,8 +42,12 @@ BANDS, BAND_ROWS = 26, 5
 COMPONENTS = BANDS * BAND_ROWS
 #: Pairs whose signatures agree this much are verified; at an overlap of 0.8 this is 5 standard deviations below.
 LEAST_AGREEMENT = 0.62
-#: Documents of a bucket with which all others of it are compared in one round.
-LEADERS = 4
+#: Documents of a bucket that others of it may be compared with in one round.
+LEADERS = 12
+#: Rounds go on while they find a link for one in so many documents; the last step finds the rest.
+FEW_LINKS = 40
+#: Shingles before a common one that are looked through for an earlier common one.
+BEFORE = 8
 #: Shingles that so many bags of a batch hold may be common; so many of the most common ones are put last.
 COMMON_BAGS, COMMON_SHINGLES = 8, 50_000
 PAIR = ["a", "b", "root_a", "root_b"]
@@ -193,7 +198,9 @@ def _rarest(common: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iter
     """Makes the first shingles of each bag, one of which every near copy shares.
 
     Any fixed order gives all near copies; with the ``common`` shingles last, few others
-    meet.  ``place`` counts the shingles of the bag that come before.
+    meet.  ``place`` counts the shingles of the bag that come before.  An ``element`` is a
+    shingle with the number of its repeat; two that get the same number by chance only
+    make more documents meet.
     """
     keys = np.array(sorted(common), np.uint32)
     counts = np.array([common[k] for k in keys.tolist()] + [0], np.int64)
@@ -201,11 +208,11 @@ def _rarest(common: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _blocks(batches, "bag"):
-            found, sizes = [np.empty(0, np.uint64)], []
+            found, sizes = [np.empty(0, np.uint32)], []
             for raw in batch.column("bag").to_pylist():
                 bag = np.frombuffer(raw, np.uint32)
-                again = (np.arange(len(bag)) - np.searchsorted(bag, bag)).astype(np.uint64)
-                element = mix(bag + (again << np.uint64(32)))
+                again = (np.arange(len(bag)) - np.searchsorted(bag, bag)).astype(np.uint32)
+                element = bag + again * np.uint32(0x9E3779B9)
                 place = np.searchsorted(keys[:-1], bag)
                 order = np.lexsort((element, np.where(keys[place] == bag, counts[place], 0)))
                 found.append(element[order[: len(bag) - least_shared(len(bag), OVERLAP) + 1]])
@@ -213,7 +220,7 @@ def _rarest(common: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iter
             each = [len(f) for f in found[1:]]
             cols = [
                 batch.column("node").take(pa.array(np.repeat(np.arange(len(each)), each))),
-                pa.array(np.concatenate(found).view(np.int64)),
+                pa.array(np.concatenate(found).view(np.int32)),
                 pa.array(np.repeat(np.array(sizes, np.int32), each)),
                 pa.array(np.concatenate([np.empty(0, np.int32), *(np.arange(n, dtype=np.int32) for n in each)])),
             ]
@@ -225,29 +232,30 @@ def _rarest(common: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iter
 def _missed_pairs(bags: DataFrame, classes: DataFrame, tables: ScratchTables, files: int) -> DataFrame:
     """All pairs (``PAIR``) of different classes whose bags can overlap by ``OVERLAP``.
 
-    Two bags share nothing before the first shingle that they have in common, so at most
-    what each has left from there on.  In a family of edited copies, where the edits are the
-    rarest shingles and come first, that rules out most pairs that are no near copies.
+    Two bags share nothing before the first shingle that they have in common, and after it
+    no shingle that is in no other class.  So they share at most what each has left: all
+    that comes after its first shingles, and those of the first that other classes have,
+    from the common one on.  That rules out documents that only have a passage in common.
     """
     counts = bags.select("bag").mapInArrow(_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     common = {r.shingle: r.n for r in counts.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect()}
-    # Of two near copies, the smaller bag has so many shingles left after the first that both hold.
     share = OVERLAP / (1 + OVERLAP)
-    early = F.expr(f"size - place >= {2 * share} * size - 1e-6")
-    every = bags.mapInArrow(_rarest(common), "node long, element long, size int, place int")
+    same = Window.partitionBy("element")
+    every = bags.mapInArrow(_rarest(common), "node long, element int, size int, place int")
     # Most shingles are in one document only.  They are left out before anything is joined or stored.
-    met = every.groupBy("element").agg(F.count("*").alias("n"), F.max(early).alias("early"))
-    met = tables.store(met.where("early and n > 1").select("element"), files)
-    met = F.broadcast(met) if met.count() <= BROADCAST_ROWS else met
-    first = tables.store(tables.store(every.join(met, "element", "left_semi"), files).join(classes, "node"), files)
-    # Shingles whose documents are all in one class have nothing left to compare.
-    ends = first.groupBy("element").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(early).alias("early"))
-    open_ = tables.store(ends.where("early and low <> high").select("element"), files)
-    first = tables.store(first.join(open_, "element", "left_semi"), files)
-    small, large = first.where(early).alias("x"), first.alias("y")
+    met = every.withColumn("n", F.count("*").over(same)).where("n > 1").drop("n").join(classes, "node")
+    met = met.withColumn("open", F.min("root").over(same) < F.max("root").over(same)).where("open").drop("open")
+    later = Window.partitionBy("node").orderBy(F.desc("place"))
+    rest = F.expr(f"ceil(size * {OVERLAP} - 1e-6) - 1") + F.row_number().over(later)
+    met = met.select("node", "element", "size", "root", rest.alias("rest"), F.collect_list("element").over(later.rowsBetween(1, BEFORE)).alias("before"))
+    # Of two near copies, the smaller bag has so many shingles left.
+    early = F.expr(f"rest >= {2 * share} * size - 1e-6")
+    first = tables.store(met.withColumn("early", early).withColumn("any", F.max("early").over(same)).where("any").drop("any"), files)
+    small, large = first.where("early").alias("x"), first.alias("y")
     fits = F.expr(
         "x.root <> y.root and (x.size < y.size or (x.size = y.size and x.node < y.node))"
-        f" and least(x.size - x.place, y.size - y.place) >= {share} * (x.size + y.size) - 1e-6"
+        f" and least(x.rest, y.rest) >= {share} * (x.size + y.size) - 1e-6"
+        " and not arrays_overlap(x.before, y.before)"  # else they meet at an earlier shingle, too
     )
     pairs = small.join(large, (F.col("x.element") == F.col("y.element")) & fits)
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")).distinct()
@@ -347,8 +355,8 @@ def _classes(docs: DataFrame, work: str) -> DataFrame:
 
     columns = ", ".join(f"{c} long" for c in PAIR)
     classes = tables.store(met.withColumn("root", F.col("node")), files)
-    turn, found = 0, 1
-    while found:
+    turn, found, least = 0, 1, met.count() / FEW_LINKS
+    while found > (least if turn else 0):
         # Buckets whose documents are all in one class have nothing left to compare.
         # In the first round every document is a class of its own.
         now = buckets.join(classes, "node").coalesce(files) if turn else buckets.withColumn("root", F.col("node"))
@@ -359,7 +367,9 @@ def _classes(docs: DataFrame, work: str) -> DataFrame:
         )
         leaders = tables.store(leaders.where("open").select("band", F.explode("leaders").alias("leader")).select("band", "leader.b", "leader.root_b"), files)
         pairs = now.join(leaders, "band").where("root <> root_b").coalesce(files)
-        pairs = pairs.select(F.col("node").alias("a"), "b", F.col("root").alias("root_a"), "root_b").distinct().coalesce(files)
+        pairs = pairs.groupBy(F.col("node").alias("a"), "b", F.col("root").alias("root_a"), "root_b").agg(F.count("*").alias("n"))
+        nearest = F.max(F.struct("n", (-F.col("b")).alias("b"), "root_b")).alias("leader")
+        pairs = pairs.groupBy("a", "root_a").agg(nearest).select("a", (-F.col("leader.b")).alias("b"), "root_a", "leader.root_b").coalesce(files)
         close = tables.store(beside(pairs, "sketch").mapInArrow(_agreeing, columns), files)
         fresh = tables.store(beside(close, "bag").mapInArrow(_verified, columns), files)
         found = fresh.count()
@@ -369,9 +379,6 @@ def _classes(docs: DataFrame, work: str) -> DataFrame:
 
     classes = tables.store(chosen.select("node").join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root")), files)
     missed = tables.store(_missed_pairs(bags, classes, tables, files))
-    # Documents that share no band with any other are not among the sketches of the rounds above.
-    other["sketch"] = made.select("node", "sketch")
-    missed = tables.store(beside(missed, "sketch").mapInArrow(_agreeing, columns), files)
     classes = joined(classes, tables.store(beside(missed, "bag").mapInArrow(_verified, columns), files))
 
     known = chosen.join(classes, "node").select("digest", "first", "root")

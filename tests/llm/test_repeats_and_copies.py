@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from almanac.llm.near_copies import COMPONENTS, drop_near_copies, near_copy_classes, shingle_bags, signatures
+from almanac.llm.near_copies import COMPONENTS, PAIR, drop_near_copies, near_copy_classes, shingle_bags, signatures
 from almanac.llm.repeats import document_repeats, phrases, remove_repeats, repeated_spans
 from almanac.sources.storage import ScratchTables
 
@@ -139,6 +139,24 @@ def test_shingles_of_one_document_are_not_stored(documents, tmp_path, monkeypatc
     assert rows and max(rows) <= 2 * 41
 
 
+def test_documents_with_only_a_passage_in_common_are_not_compared(documents, tmp_path, monkeypatch):
+    store, pairs = ScratchTables.store, []
+
+    def counted(self, df, files=None):
+        stored = store(self, df, files)
+        if files is None and stored.columns == PAIR:
+            pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(ScratchTables, "store", counted)
+    # Made-up texts: all hold one passage, and nothing else twice.
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [" ".join([*(f"w{i}x{k}" for k in range(240)), passage]) for i in range(30)]
+    classes = near_copy_classes(documents(texts), str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in classes) == [(i, i) for i in range(30)]
+    assert pairs and max(pairs) == 0
+
+
 def test_null_ids_and_repeated_rows_leave_one_of_each_class(spark, tmp_path):
     shared, *alone = (prose(100) for _ in range(12))
     rows = [(7, shared), (9, f"{shared} end"), (None, shared), *[(None, t) for t in alone[:8]], *[(3, alone[8])] * 3, (4, alone[9]), (4, alone[10])]
